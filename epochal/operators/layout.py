@@ -6,10 +6,10 @@ directories (``PartitionFilters`` in the plan). A filter on ``year(birth_date)``
 cannot be pruned, so the year read adds the matching label predicate next to the date
 range.
 
-A clustered layout range-partitions rows on the lookup column and sorts each file by
-it. Every file then covers a narrow, disjoint value range, and Parquet's min/max
-statistics let an equality lookup skip almost every file and row group: the columnar
-stand-in for a B-tree index.
+A clustered layout puts rows in hash-bucket directories of the lookup column and sorts
+each file by it. An equality lookup then lists and opens only the bucket of its value,
+and Parquet's min/max statistics skip the row groups inside it that cannot hold the
+value: the columnar stand-in for a B-tree index.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from epochal.sources.schemas import STUDENTS
 from epochal.sources.storage import write_parquet_once
 from epochal.sources.tables import read_declared
-from epochal.sources.schemas import STUDENTS
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -118,21 +119,47 @@ def read_year(
     return rows.select(*[f.name for f in schema.fields])
 
 
-def write_clustered(df: DataFrame, column: str, path: str, files: int | None = None) -> None:
-    """Write ``df`` with disjoint, sorted value ranges of ``column`` per file.
+# Number of hash buckets of a clustered layout; each is its own directory.
+CLUSTER_BUCKETS = 64
+BUCKET_COL = "bucket"
+
 
-    Range partitioning samples the column to pick the boundaries, so the layout adapts
-    to skew; nulls land in the first range.
+def cluster_bucket(value: Column, buckets: int = CLUSTER_BUCKETS) -> Column:
+    """Directory bucket of a lookup value: a hash of the value modulo ``buckets``."""
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+
+
+def write_clustered(
+    df: DataFrame, column: str, path: str, buckets: int = CLUSTER_BUCKETS, files: int | None = None
+) -> None:
+    """Write ``df`` so that an equality lookup on ``column`` opens one directory.
+
+    Rows go to ``bucket=<hash of column mod buckets>`` directories and are sorted by the
+    column inside each file, so the lookup prunes every other directory at planning
+    time and Parquet min/max statistics skip the row groups that cannot hold the value.
+    The write is range-partitioned on (bucket, column, row hash): each task covers a
+    contiguous range of buckets, so files stay few and sized, and the row hash lets a
+    value carried by a third of all rows spread over several tasks.
     """
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    laid_out = df.repartitionByRange(n, F.col(column)).sortWithinPartitions(column)
-    write_parquet_once(laid_out, path)
+    keyed = df.withColumn(BUCKET_COL, cluster_bucket(F.col(column), buckets))
+    laid_out = keyed.repartitionByRange(
+        n, F.col(BUCKET_COL), F.col(column), F.xxhash64(*[F.col(c) for c in df.columns])
+    ).sortWithinPartitions(BUCKET_COL, column)
+    write_parquet_once(laid_out, path, [BUCKET_COL])
 
 
-def lookup_equal(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
+def lookup_equal(
+    spark: SparkSession, path: str, schema: T.StructType, column: str, value, buckets: int = CLUSTER_BUCKETS
+) -> DataFrame:
     """Rows of a clustered table whose ``column`` equals ``value``.
 
-    The equality is a literal comparison, pushed into the scan, where row-group min/max
-    statistics discard every group whose range misses the value. A null never matches.
+    The bucket of the literal is folded to a constant, so only its directory is listed
+    and read; the equality itself is pushed into the Parquet scan. A null never matches.
     """
-    return read_declared(spark, path, schema).filter(F.col(column) == F.lit(value))
+    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
+    typed = F.lit(value).cast(schema[column].dataType)
+    rows = read_declared(spark, path, full).filter(
+        (F.col(BUCKET_COL) == cluster_bucket(typed, buckets)) & (F.col(column) == typed)
+    )
+    return rows.select(*[f.name for f in schema.fields])
