@@ -17,10 +17,15 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat_ws(" ", F.col(first), F.col(last))
 
 
+# The white-space characters removed or collapsed by the keys below: space, tab, line
+# feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(col: str | Column) -> Column:
     """Remove white space of any kind at both ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def email_key(col: str | Column = "email") -> Column:
@@ -30,6 +35,11 @@ def email_key(col: str | Column = "email") -> Column:
 
 
 def name_key(col: str | Column) -> Column:
-    """Name as compared: trimmed, inner white space collapsed, case folded; empty is null."""
-    n = F.lower(F.regexp_replace(strip_space(col), r"\s+", " "))
+    """Name as compared: trimmed, inner white space collapsed, case folded; empty is null.
+
+    Runs of white space become one space in a single pass, after which trimming spaces
+    is enough.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
     return F.when(n == "", F.lit(None).cast("string")).otherwise(n)

@@ -1,56 +1,92 @@
-"""Connected components of a link graph by iterative minimum-label propagation.
+"""Connected components of records linked by shared values, by minimum-label rounds.
 
 Records that share an identifying value (a number, a phone, a normalised name or
-e-mail) are linked, transitively. Records are not paired with each other: every
-identifying value becomes a node, each record links its values, and the component of a
-value is found by repeatedly giving every node the smallest label among itself and its
-neighbours. Each round is a join and a grouped minimum, both with map-side combining, so
-a value shared by a third of all records is reduced per task before any shuffle, and
-adaptive execution splits the skewed join partition. Rounds stop when no label changes;
-the label table is checkpointed every round to cut the lineage.
-
-Labels may be null (a node that carries no label of its own); a minimum ignores nulls,
-so a component's label is the smallest label of any node in it.
+e-mail) belong together, transitively. Records are never paired with each other. The
+graph is bipartite: each record links to the values it carries, and a record's group
+is found by rounds in which every shared value takes the smallest label among its
+records, and every record the smallest label among its values. Each round is two joins
+and two grouped minima with map-side combining, so a value shared by a third of all
+records is reduced inside each task before any shuffle, and adaptive execution splits
+the skewed join partition.
+
+Only values carried by two or more records can link anything, so the rounds run over
+those values and the records that carry them, usually a small fraction of the data;
+every other record keeps its own label. Rounds stop when no label changes. The label
+table is cached every round and written to the checkpoint directory every few rounds
+to cut the lineage, so a lost executor costs at most a few rounds of recomputation.
+
+Labels may be null (a record without a label of its own); a minimum ignores nulls, so
+a group's label is the smallest label of any record in it.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 200
 
+# Rounds between reliable checkpoints of the label table; in between, rounds are cached.
+CHECKPOINT_EVERY = 4
 
-def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Propagate minimum labels over an undirected graph.
 
-    ``edges``: columns src, dst (node ids, one row per link in either direction is
-    enough). ``labels``: node, label for every node (label may be null). Returns node,
-    label with label the smallest label in the node's component.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint directory, computing it once.
+
+    The rows are cached first, so the checkpoint write reads the cache instead of
+    running the plan a second time; the cache is dropped once the files exist.
     """
-    links = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    current = labels.select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            links.join(current.withColumnRenamed("node", "dst"), "dst", "inner")
-            .groupBy("src")
-            .agg(F.min("label").alias("offer"))
-            .withColumnRenamed("src", "node")
-        )
-        updated = current.join(offered, "node", "left").select(
-            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
+def _rounds(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+    """Minimum-label rounds over record-value ``links`` until no record label changes."""
+    current = checkpointed(labels)
+    previous: DataFrame | None = None
+    for round_no in range(1, max_rounds + 1):
+        value_min = links.join(current, "item", "inner").groupBy("value").agg(F.min("label").alias("offer"))
+        offers = links.join(value_min, "value", "inner").groupBy("item").agg(F.min("offer").alias("offer"))
+        updated = (
+            current.join(offers, "item", "left")
+            .select("item", F.least("label", "offer").alias("label"), F.col("label").alias("old"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        updated = updated.checkpoint(eager=True)
         changed = updated.filter(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
-        current = updated.select("node", "label")
+        nxt = updated.select("item", "label")
+        if changed == 0 or round_no % CHECKPOINT_EVERY == 0:
+            nxt = nxt.checkpoint(eager=True)
+            updated.unpersist()
+            updated = None
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
+        current = nxt
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return current
+            return current
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def record_components(links: DataFrame, records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Group records that share values, transitively.
+
+    ``links``: item, value (a record and a value it carries; null values are ignored).
+    ``records``: item, label for every record (label may be null). Returns item, label
+    with label the smallest label in the record's group, as a checkpointed table.
+    """
+    pairs = links.select("item", "value").filter(F.col("value").isNotNull()).distinct()
+    shared = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    core_links = pairs.join(shared.select("value"), "value", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    records = records.select("item", "label")
+    core_records = records.join(core_links.select("item").distinct(), "item", "left_semi")
+    grouped = _rounds(core_links, core_records, max_rounds)
+    result = checkpointed(
+        records.join(grouped.withColumnRenamed("label", "group_label"), "item", "left").select(
+            "item", F.coalesce("group_label", "label").alias("label")
+        )
+    )
+    core_links.unpersist()
+    return result

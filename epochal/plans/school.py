@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epochal.functions.text import email_key, name_key
 from epochal.operators import approx, integrity
 from epochal.operators.changes import assign_surrogate_keys
-from epochal.operators.components import min_label_components
+from epochal.operators.components import record_components
 from epochal.operators.layout import BIRTH_YEAR_RANGES
 from epochal.sources.schemas import COURSES_SPEC, STUDENTS_SPEC, TEACHERS_SPEC
 from epochal.sources.tables import read_table
@@ -237,25 +237,21 @@ def teacher_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def teacher_groups(teachers: DataFrame) -> DataFrame:
-    """Every row links its identifying values; the values are the graph's nodes."""
-    no_node = F.concat(F.lit("n:"), F.col("teacher_no").cast("string"))
-    phone_node = F.concat(F.lit("p:"), F.col("phone_no").cast("string"))
-    name_node = F.concat(F.lit("m:"), name_key("teacher_name"))
+    """A teachers row is a record; its number, phone and normalised name are its values."""
     rows = teachers.select(
-        F.filter(F.array(no_node, phone_node, name_node), lambda x: x.isNotNull()).alias("nodes"),
+        F.to_json(F.struct("teacher_no", "phone_no", name_key("teacher_name").alias("name"))).alias("item"),
         "teacher_no",
-    ).filter(F.size("nodes") > 0)
-    rows = rows.select("teacher_no", "nodes", F.col("nodes")[0].alias("hub"))
-    edges = rows.select(F.col("hub").alias("src"), F.explode("nodes").alias("dst"))
-    nodes = rows.select(F.explode("nodes").alias("node")).distinct()
-    own = teachers.filter(F.col("teacher_no").isNotNull()).select(
-        no_node.alias("node"), F.col("teacher_no").alias("label")
-    ).distinct()
-    labels = nodes.join(own, "node", "left")
-    comp = min_label_components(edges, labels)
-    return comp.filter(F.col("node").startswith("n:")).select(
-        F.substring("node", 3, 40).cast("long").alias("teacher_no"), F.col("label").alias("group_no")
+        F.array(
+            F.concat(F.lit("n:"), F.col("teacher_no").cast("string")),
+            F.concat(F.lit("p:"), F.col("phone_no").cast("string")),
+            F.concat(F.lit("m:"), name_key("teacher_name")),
+        ).alias("values"),
     )
+    links = rows.select("item", F.explode("values").alias("value"))
+    records = rows.select("item", F.col("teacher_no").alias("label")).distinct()
+    groups = record_components(links, records)
+    numbered = rows.filter(F.col("teacher_no").isNotNull()).select("item", "teacher_no").distinct()
+    return numbered.join(groups, "item", "inner").groupBy("teacher_no").agg(F.min("label").alias("group_no"))
 
 
 def student_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,13 +261,10 @@ def student_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_groups(students: DataFrame) -> DataFrame:
-    student_node = F.concat(F.lit("s:"), F.col("student_no").cast("string"))
+    """A student number is a record; its normalised e-mail addresses are its values."""
     links = students.select(
-        student_node.alias("src"), F.concat(F.lit("e:"), email_key("email")).alias("dst")
-    ).filter(F.col("dst").isNotNull()).distinct()
-    own = students.select(student_node.alias("node"), F.col("student_no").alias("label")).distinct()
-    mails = links.select(F.col("dst").alias("node")).distinct().withColumn("label", F.lit(None).cast("long"))
-    comp = min_label_components(links, own.unionByName(mails))
-    return comp.filter(F.col("node").startswith("s:")).select(
-        F.substring("node", 3, 40).cast("long").alias("student_no"), F.col("label").alias("group_no")
+        F.col("student_no").alias("item"), F.concat(F.lit("e:"), email_key("email")).alias("value")
     )
+    records = students.select(F.col("student_no").alias("item"), F.col("student_no").alias("label")).distinct()
+    groups = record_components(links, records)
+    return groups.select(F.col("item").alias("student_no"), F.col("label").alias("group_no"))
