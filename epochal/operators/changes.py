@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epochal.sources.storage import checkpointed
+
 # Largest key list or mapping that is shipped whole to every task; larger ones are
 # joined by shuffle, where adaptive execution splits skewed partitions.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -63,9 +65,9 @@ def assign_surrogate_keys(df: DataFrame, key: str) -> DataFrame:
     """
     top = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
     missing = df.filter(F.col(key).isNull()).withColumn("_mid", F.monotonically_increasing_id())
-    missing = missing.withColumns(
-        {"_task": F.shiftright("_mid", 33), "_pos": F.col("_mid").bitwiseAND((1 << 33) - 1)}
-    ).checkpoint(eager=True)
+    missing = checkpointed(
+        missing.withColumns({"_task": F.shiftright("_mid", 33), "_pos": F.col("_mid").bitwiseAND((1 << 33) - 1)})
+    )
     per_task = missing.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select("_task", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

@@ -25,24 +25,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epochal.sources.storage import checkpointed
+
 MAX_ROUNDS = 200
 
 # Rounds between reliable checkpoints of the label table; in between, rounds are cached.
 CHECKPOINT_EVERY = 4
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint directory, computing it once.
-
-    The rows are cached first, so the checkpoint write reads the cache instead of
-    running the plan a second time; the cache is dropped once the files exist.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
-
-
 def _rounds(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     """Minimum-label rounds over record-value ``links`` until no record label changes."""
     current = checkpointed(labels)

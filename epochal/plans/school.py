@@ -188,7 +188,7 @@ def students_per_birth_partition(spark: SparkSession, tables_dir: str) -> DataFr
     counts = students.groupBy(ranges.label("birth_date").alias("part")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    labels = spark.createDataFrame([(n,) for n in ranges.names], "part string")
+    labels = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in ranges.names])).alias("part"))
     return labels.join(counts, "part", "left").select(
         "part", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )

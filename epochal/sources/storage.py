@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,3 +67,16 @@ def write_parquet_once(df, path: str, partition_by: list[str] | None = None) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return True
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint directory, computing it once.
+
+    Checkpointing cuts the lineage, so a lost executor never recomputes what came
+    before. The rows are cached first, so the checkpoint write reads the cache instead
+    of running the plan a second time; the cache is dropped once the files exist.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
