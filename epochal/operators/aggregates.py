@@ -122,12 +122,18 @@ def running_dept_year_means(
         .orderBy(F.col("salary_year").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cum_total = F.sum("total").over(w)
-    cum_n = F.sum("n").over(w)
-    return totals.select(
+    running = totals.select(
+        "dept_no",
+        "salary_year",
+        F.sum("total").over(w).alias("cum_total"),
+        F.sum("n").over(w).alias("cum_n"),
+    )
+    return running.select(
         "dept_no",
         "salary_year",
-        F.when(cum_n > 0, exact_mean(cum_total, cum_n, scale)).alias("avg_salary"),
+        F.when(
+            F.col("cum_n") > 0, exact_mean(F.col("cum_total"), F.col("cum_n"), scale)
+        ).alias("avg_salary"),
     )
 
 

@@ -4,9 +4,13 @@ Each usable period [from_date, to_date] covers the half-open day range
 [from_date, to_date + 1). It becomes two events: +1 on from_date and -1 on the day after
 to_date. Summed per (person, day) and run in date order, the coverage drops to zero
 exactly where a spell ends; a period starting the day after another ends puts its +1 on
-the same day as the other's -1, so touching periods merge. The rows are hash-partitioned
-on emp_no once; the per-day sums, the running window and the final grouping all reuse
-that partitioning, so the job shuffles once.
+the same day as the other's -1, so touching periods merge.
+
+The events are first summed per (person, day) with map-side combining, so copies and
+repeated boundaries collapse inside each task. The running window then sees one row per
+distinct boundary day of a person, a number bounded by the calendar rather than by how
+many rows the person has; the final grouping reuses the window's
+partitioning on the person.
 """
 
 from __future__ import annotations
@@ -35,10 +39,8 @@ def continuous_spells(periods: DataFrame, key: str = "emp_no") -> DataFrame:
             )
         ).alias("e"),
     ).select(key, "e.day", "e.delta", "e.starts")
-    per_day = (
-        events.repartition(key)
-        .groupBy(key, "day")
-        .agg(F.sum("delta").alias("delta"), F.sum("starts").alias("starts"))
+    per_day = events.groupBy(key, "day").agg(
+        F.sum("delta").alias("delta"), F.sum("starts").alias("starts")
     )
     w = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cover = F.sum("delta").over(w)
