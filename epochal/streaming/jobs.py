@@ -8,8 +8,10 @@ and the query stops; a later run with the same checkpoint continues where the la
 ended, counting no row twice.
 
 Aggregates keep per-key state in Spark's state store and emit, per epoch, only the keys
-that changed (update mode). The result tables are append logs of those changes; since
-the counts and maxima only grow, the current value of a key is its largest logged value.
+that changed (update mode). Result tables are merged on read: each epoch logs its
+changed keys, every few epochs a compacted base is written, and a read merges the
+newest base with the later logs. Since counts and maxima only grow, the current value
+of a key is its largest logged value.
 """
 
 from __future__ import annotations
@@ -26,11 +28,14 @@ from epochal.functions.temporal import DateLike, is_current
 from epochal.functions.text import dept_key
 from epochal.operators.snapshot import current_memberships
 from epochal.sources.schemas import DEPT_EMP, SALARIES, STUDENTS
-from epochal.streaming.sinks import read_latest, read_log, write_epoch_once
+from epochal.streaming.sinks import log_and_compact, read_log, read_merged, write_epoch_once
 
 # Files taken per micro-batch; bounds the batch size whatever the backlog.
 MAX_FILES_PER_TRIGGER = 1
 
+# Epochs between compactions of a keyed result table.
+COMPACT_EVERY = 8
+
 
 def parquet_stream(
     spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int = MAX_FILES_PER_TRIGGER
@@ -105,16 +110,18 @@ def salary_stream_current_avg_by_dept(
         F.sum("salary").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
     )
 
+    def latest(df: DataFrame) -> DataFrame:
+        best = df.groupBy("dept_no").agg(F.max(F.struct("n", "total")).alias("t"))
+        return best.select("dept_no", "t.total", "t.n")
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch_once(batch, out_dir, epoch)
+        log_and_compact(batch, out_dir, epoch, DEPT_TOTALS, latest, COMPACT_EVERY)
 
     _run(totals, checkpoint_dir, "update", handle, "salary_current_avg_by_dept")
-    latest = read_log(spark, out_dir, DEPT_TOTALS).groupBy("dept_no").agg(
-        F.max(F.struct("n", "total")).alias("t")
+    merged = read_merged(spark, out_dir, DEPT_TOTALS, latest)
+    return merged.select("dept_no", exact_mean(F.col("total"), F.col("n"), 2).alias("avg_salary")).orderBy(
+        "dept_no"
     )
-    return latest.select(
-        "dept_no", exact_mean(F.col("t.total"), F.col("t.n"), 2).alias("avg_salary")
-    ).orderBy("dept_no")
 
 
 ARRIVALS = T.StructType(
@@ -139,13 +146,14 @@ def dept_arrivals_stream(
         F.year("from_date").cast("long").alias("year"), dept_key("dept_no").alias("dept_no")
     ).agg(F.count(F.lit(1)).alias("quantity"))
 
+    def latest(df: DataFrame) -> DataFrame:
+        return df.groupBy("year", "dept_no").agg(F.max("quantity").alias("quantity"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch_once(batch, out_dir, epoch)
+        log_and_compact(batch, out_dir, epoch, ARRIVALS, latest, COMPACT_EVERY)
 
     _run(counts, checkpoint_dir, "update", handle, "dept_arrivals")
-    return read_log(spark, out_dir, ARRIVALS).groupBy("year", "dept_no").agg(
-        F.max("quantity").alias("quantity")
-    )
+    return read_merged(spark, out_dir, ARRIVALS, latest)
 
 
 KEY_COUNTS = T.StructType(
@@ -165,13 +173,14 @@ def student_duplicate_keys_stream(
     students = parquet_stream(spark, student_source, STUDENTS)
     counts = students.groupBy("student_no").agg(F.count(F.lit(1)).alias("dublicate"))
 
+    def latest(df: DataFrame) -> DataFrame:
+        return df.groupBy("student_no").agg(F.max("dublicate").alias("dublicate"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch_once(batch.filter(F.col("dublicate") > 1), out_dir, epoch)
+        log_and_compact(batch.filter(F.col("dublicate") > 1), out_dir, epoch, KEY_COUNTS, latest, COMPACT_EVERY)
 
     _run(counts, checkpoint_dir, "update", handle, "student_duplicate_keys")
-    return read_log(spark, out_dir, KEY_COUNTS).groupBy("student_no").agg(
-        F.max("dublicate").alias("dublicate")
-    )
+    return read_merged(spark, out_dir, KEY_COUNTS, latest)
 
 
 TEACHER_COUNTS = T.StructType(
@@ -191,43 +200,52 @@ def students_per_teacher_stream(
     students = parquet_stream(spark, student_source, STUDENTS).filter(F.col("teacher_no").isNotNull())
     counts = students.groupBy("teacher_no").agg(F.count(F.lit(1)).alias("count"))
 
+    def latest(df: DataFrame) -> DataFrame:
+        return df.groupBy("teacher_no").agg(F.max("count").alias("count"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch_once(batch, out_dir, epoch)
+        log_and_compact(batch, out_dir, epoch, TEACHER_COUNTS, latest, COMPACT_EVERY)
 
     _run(counts, checkpoint_dir, "update", handle, "students_per_teacher")
-    latest = read_log(spark, out_dir, TEACHER_COUNTS).groupBy("teacher_no").agg(F.max("count").alias("count"))
-    return latest.join(teachers.filter(F.col("teacher_no").isNotNull()), "teacher_no", "inner").select(
+    return read_merged(spark, out_dir, TEACHER_COUNTS, latest).join(teachers.filter(F.col("teacher_no").isNotNull()), "teacher_no", "inner").select(
         "teacher_no", "teacher_name", "count"
     )
 
 
+
+
+def _newest_per_person(df: DataFrame) -> DataFrame:
+    """Per emp_no, the row with the greatest from_date (then salary, then to_date)."""
+    best = df.groupBy("emp_no").agg(F.max(F.struct("from_date", "salary", "to_date")).alias("r"))
+    return best.select("emp_no", "r.salary", "r.from_date", "r.to_date")
+
+
 def latest_salary_per_employee(
     spark: SparkSession, salary_source: str, table_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Upsert each person's most recently starting salary period into a keyed table.
 
-    Every epoch reduces its rows to the newest usable period per person (from_date not
-    after to_date; an open null to_date is allowed) and merges them with the previous
-    version of the table: per person the row with the greatest from_date wins, so an
-    older row never replaces a newer one, whatever the arrival order. Each version is
-    committed once; a replayed epoch merges against the version before it and so writes
-    the same table again.
+    The table is merged on read. Every epoch logs, under ``changes``, the newest usable
+    period per person in its batch (from_date not after to_date; an open null to_date
+    is allowed), so a micro-batch writes only its own rows. Reading merges the newest
+    compacted ``base`` with the logs after it, keeping per person the row with the
+    greatest from_date, so an older row never replaces a newer one, whatever the
+    arrival order. Every few epochs the merged table is written as a new base, which
+    bounds the logs a read has to merge. Each file is committed once per epoch, and a
+    replayed epoch reads only epochs before it, so restarts write the same table.
     """
     pay = parquet_stream(spark, salary_source, SALARIES).filter(
         F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date"))
     )
     cols = [f.name for f in SALARIES.fields]
 
-    def newest(df: DataFrame) -> DataFrame:
-        best = df.groupBy("emp_no").agg(F.max(F.struct("from_date", "salary", "to_date")).alias("r"))
-        return best.select("emp_no", "r.salary", "r.from_date", "r.to_date")
-
     def handle(batch: DataFrame, epoch: int) -> None:
-        previous = read_latest(spark, table_dir, SALARIES, before=epoch)
-        write_epoch_once(newest(previous.unionByName(batch.select(*cols))), table_dir, epoch)
+        log_and_compact(
+            _newest_per_person(batch.select(*cols)), table_dir, epoch, SALARIES, _newest_per_person, COMPACT_EVERY
+        )
 
     _run(pay, checkpoint_dir, "append", handle, "latest_salary_per_employee")
-    return read_latest(spark, table_dir, SALARIES)
+    return read_merged(spark, table_dir, SALARIES, _newest_per_person)
 
 
 QUARANTINE = T.StructType(list(SALARIES.fields) + [T.StructField("rule", T.StringType())])

@@ -105,6 +105,19 @@ def test_latest_salary_never_replaced_by_older(spark, scratch):
     assert sorted(tuple(r) for r in run().collect()) == got
 
 
+def test_latest_salary_compaction_keeps_the_table(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    salaries = read_table(spark, f"{data_root}/odd", "salaries")
+    landing = f"{scratch}/landing"
+    land_in_parts(salaries, landing, 5)
+    got = jobs.latest_salary_per_employee(spark, landing, f"{scratch}/table", f"{scratch}/ckpt")
+    assert committed_epochs(spark, f"{scratch}/table/base") == [1, 3]
+    usable = salaries.filter(F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date")))
+    newest = usable.groupBy("emp_no").agg(F.max("from_date").alias("from_date"))
+    assert canonical(got.select("emp_no", "from_date").collect()) == canonical(newest.collect())
+    assert got.count() == got.select("emp_no").distinct().count()
+
+
 def test_validated_sink_splits_without_loss(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     salaries = read_table(spark, folder, "salaries")
