@@ -1,10 +1,11 @@
 """Loading raw files into declared tables, with quarantine, restarts and audits.
 
-A load reads raw Parquet with the declared schema (never inferred), splits rows that
-break a rule into a quarantine table that records the broken rules, and writes the rest
-unchanged, exact copies included. Every table write is committed once: a rerun after a
-stop skips tables whose write completed and redoes the others from scratch, so no batch
-is ever loaded twice. The reported counts are read back from the written tables.
+A load reads raw Parquet with the declared schema (never inferred) and writes every row
+once: rows that break a rule go to the table's quarantine directory with the rules they
+break, the rest to its loaded directory, unchanged, exact copies included. Every table
+write is committed once: a rerun after a stop skips tables whose write completed and
+redoes the others from scratch, so no batch is ever loaded twice. The reported counts
+are read back from the written tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epochal.operators import integrity
 from epochal.operators.layout import write_clustered, write_range_partitioned
@@ -28,8 +30,6 @@ from epochal.sources.schemas import (
 from epochal.sources.storage import fresh_dir, write_parquet_once
 from epochal.sources.tables import read_declared, table_path
 
-REPORT_SCHEMA = "table_name string, rows_written long, rows_quarantined long"
-
 
 def _rule_failures(spec: TableSpec) -> F.Column:
     """Array of (column_name, rule) structs for the rules a row breaks."""
@@ -48,26 +48,63 @@ def _rule_failures(spec: TableSpec) -> F.Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+STATUS = "status"
+LOADED = "loaded"
+QUARANTINED = "quarantined"
+RULES = T.ArrayType(
+    T.StructType([T.StructField("column_name", T.StringType()), T.StructField("rule", T.StringType())])
+)
+BROKEN = T.ArrayType(T.StringType())
+
+
 def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str) -> None:
-    """Write clean rows to ``out_dir/name`` and failing rows, with their rules, to
-    ``out_dir/_quarantine/name``; each write is skipped when already committed."""
-    tagged = raw.withColumn("_rules", failures)
-    clean = tagged.filter(F.size("_rules") == 0).drop("_rules")
-    bad = tagged.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "rules")
-    write_parquet_once(clean, f"{out_dir}/{name}")
-    write_parquet_once(bad, f"{out_dir}/_quarantine/{name}")
-
-
-def _report(spark: SparkSession, out_dir: str, names: tuple[str, ...]) -> DataFrame:
-    def count_of(path: str, name: str, col: str) -> DataFrame:
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias(col)).select(
-            F.lit(name).alias("table_name"), col
-        )
+    """Write every row once to ``out_dir/name``, in ``status=loaded`` when it breaks no
+    rule and in ``status=quarantined``, with the rules it breaks, otherwise.
+
+    One scan of the raw input feeds both directories, and no row is shuffled: each task
+    writes its clean and its quarantined rows side by side. The write is skipped when
+    already committed.
+    """
+    tagged = raw.withColumn("rules", failures).withColumn(
+        STATUS, F.when(F.size("rules") == 0, F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
+    )
+    write_parquet_once(tagged, f"{out_dir}/{name}", [STATUS])
+
+
+def _stored(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType) -> DataFrame:
+    full = T.StructType(
+        list(schema.fields) + [T.StructField("rules", rules), T.StructField(STATUS, T.StringType())]
+    )
+    return read_declared(spark, f"{out_dir}/{name}", full)
+
+
+def read_loaded(
+    spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType = RULES
+) -> DataFrame:
+    """The loaded rows of table ``name``; only the ``status=loaded`` directory is read."""
+    rows = _stored(spark, out_dir, name, schema, rules)
+    return rows.filter(F.col(STATUS) == LOADED).select(*[f.name for f in schema.fields])
+
+
+def read_quarantined(
+    spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType = RULES
+) -> DataFrame:
+    """The quarantined rows of table ``name`` with the rules each breaks."""
+    rows = _stored(spark, out_dir, name, schema, rules)
+    return rows.filter(F.col(STATUS) == QUARANTINED).select(*[f.name for f in schema.fields], "rules")
+
 
+def _report(spark: SparkSession, out_dir: str, names: tuple[str, ...], rules: T.DataType) -> DataFrame:
+    """Rows per load status of each table, read from the written files."""
     parts = [
-        count_of(f"{out_dir}/{n}", n, "rows_written").join(
-            count_of(f"{out_dir}/_quarantine/{n}", n, "rows_quarantined"), "table_name"
+        _stored(spark, out_dir, n, SCHEMAS[n], rules)
+        .groupBy(F.col(STATUS))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.coalesce(F.sum(F.when(F.col(STATUS) == LOADED, F.col("n"))), F.lit(0)).alias("rows_written"),
+            F.coalesce(F.sum(F.when(F.col(STATUS) == QUARANTINED, F.col("n"))), F.lit(0)).alias("rows_quarantined"),
         )
+        .select(F.lit(n).alias("table_name"), "rows_written", "rows_quarantined")
         for n in names
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -84,7 +121,7 @@ def load_school_tables(spark: SparkSession, raw_dir: str, out_dir: str | None =
         spec = SCHOOL_SPECS[name]
         raw = read_declared(spark, table_path(raw_dir, name), spec.schema)
         _split_and_write(raw, _rule_failures(spec), out, name)
-    return _report(spark, out, SCHOOL_TABLES)
+    return _report(spark, out, SCHOOL_TABLES, RULES)
 
 
 LOAD_SCHOOL_TABLES_SQL = """
@@ -110,16 +147,16 @@ def build_school_database(spark: SparkSession, raw_dir: str, out_dir: str | None
     """End-to-end school job: load with quarantine, audit the written tables, and lay
     them out for pruned reads.
 
-    Writes ``tables/`` (loaded tables and quarantine), ``audit/<check>`` (each audit
+    Writes ``tables/<name>`` (loaded rows and quarantine), ``audit/<check>`` (each audit
     result as a table), ``layout/students_by_birth`` (range-partitioned) and
     ``layout/teachers_by_phone`` (clustered). Returns check_name, n_rows.
     """
     out = out_dir or fresh_dir(spark, "school_build")
     tables = f"{out}/tables"
     load_school_tables(spark, raw_dir, tables)
-    teachers = read_declared(spark, f"{tables}/teachers", SCHEMAS["teachers"])
-    courses = read_declared(spark, f"{tables}/courses", SCHEMAS["courses"])
-    students = read_declared(spark, f"{tables}/students", SCHEMAS["students"])
+    teachers = read_loaded(spark, tables, "teachers", SCHEMAS["teachers"])
+    courses = read_loaded(spark, tables, "courses", SCHEMAS["courses"])
+    students = read_loaded(spark, tables, "students", SCHEMAS["students"])
     checks = {
         "student_column_rule_violations": integrity.column_rule_violations(students, STUDENTS_SPEC),
         "teacher_column_rule_violations": integrity.column_rule_violations(teachers, SCHOOL_SPECS["teachers"]),
@@ -188,7 +225,7 @@ def ingest_hr_history(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     for name in HR_TABLES:
         raw = read_declared(spark, table_path(raw_dir, name), SCHEMAS[name])
         _split_and_write(raw, _period_failures(name), out, name)
-    return _report(spark, out, HR_TABLES)
+    return _report(spark, out, HR_TABLES, BROKEN)
 
 
 INGEST_HR_HISTORY_SQL = """

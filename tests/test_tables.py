@@ -57,8 +57,12 @@ def test_load_rerun_does_not_load_twice(spark, data_root, scratch):
     students = read_table(spark, folder, "students")
     written = {r.table_name: (r.rows_written, r.rows_quarantined) for r in again}
     assert sum(written["students"]) == students.count()
-    rules = spark.read.parquet(f"{out}/_quarantine/students").select(F.explode("rules").alias("r"))
+    quarantined = loading.read_quarantined(spark, out, "students", STUDENTS)
+    assert quarantined.count() == written["students"][1]
+    rules = quarantined.select(F.explode("rules").alias("r"))
     assert {r.r.rule for r in rules.collect()} <= {"not_null", "max_length"}
+    loaded = loading.read_loaded(spark, out, "students", STUDENTS)
+    assert [m["numPartitions"] for m in scan_metrics(loaded)] == [1]
 
 
 def test_interrupted_write_is_redone(spark, scratch):
