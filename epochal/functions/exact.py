@@ -29,6 +29,8 @@ def ratio_units(num: Column, den: Column, scale: int, wide: bool = True) -> Colu
     Returns a long, or null when den is zero or either side is null. ``wide`` computes
     in decimal(38,0), which suits sums of many rows; with ``wide=False`` the arithmetic
     stays in longs, which suits small per-row values such as one salary or a day count.
+    The result must fit in a long; a larger one raises an overflow error rather than
+    wrapping. Results below 2**53 units convert to the exactly nearest double.
     """
     kind = WIDE if wide else "long"
     factor = 10**scale

@@ -142,3 +142,47 @@ def test_top_gap_history_allows_repeats(spark, k):
     assert [(r.emp_no, r.salary, r.avg_dept, r.difference) for r in rows][:3] == [
         (1, 1, 200.0, 199.0), (1, 1, 200.0, 199.0), (1, 100, 200.0, 100.0)
     ][:k]
+
+
+def test_exact_mean_agrees_with_decimal_rounding(spark):
+    # Means within the exact range of the helpers: below 2**53 units at every scale.
+    import random
+    from decimal import ROUND_HALF_UP, Decimal, getcontext
+
+    getcontext().prec = 60
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(3000):
+        n = rng.choice([1, 2, 3, 7, 12, 365, 1000, rng.randint(1, 10**9)])
+        s = rng.choice([rng.randint(-(10**6), 10**6), rng.randint(0, 10**11), n * 1005 // 1000])
+        rows.append((s, n))
+    rows += [(2005, 2000), (-2005, 2000), (1, 200), (-1, 200), (0, 5)]
+    df = spark.createDataFrame(rows, "s long, n long")
+    got = df.select("s", "n", *[exact_mean(F.col("s"), F.col("n"), k).alias(f"m{k}") for k in (0, 2, 4)]).collect()
+    for r in got:
+        for k in (0, 2, 4):
+            scaled = Decimal(r.s) * Decimal(10) ** k / Decimal(r.n)
+            expected = float(scaled.to_integral_value(rounding=ROUND_HALF_UP) / Decimal(10) ** k)
+            assert r[f"m{k}"] == expected, (r.s, r.n, k)
+
+
+def test_completed_years_agree_with_anniversaries(spark):
+    import random
+
+    rng = random.Random(11)
+    start = D(1984, 1, 1)
+    pairs = []
+    for _ in range(2000):
+        a = start + dt.timedelta(days=rng.randint(0, 9000))
+        b = a + dt.timedelta(days=rng.randint(0, 12000))
+        pairs.append((a, b))
+    pairs += [(D(2000, 2, 29), D(2004, 2, 28)), (D(2000, 2, 29), D(2004, 2, 29)), (D(2000, 2, 29), D(2001, 3, 1))]
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = df.select("a", "b", completed_years(F.col("a"), F.col("b")).alias("y")).collect()
+
+    def anniversaries(a, b):
+        years = b.year - a.year
+        return years - (1 if (b.month, b.day) < (a.month, a.day) else 0)
+
+    assert all(r.y == anniversaries(r.a, r.b) for r in got)
