@@ -39,9 +39,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, count_name: str = "est_
 
     The count per key is a partial aggregate, so each task keeps one counter per key
     it sees, the same footprint as a frequent-items summary over a catalogue-sized key,
-    and the counts are exact, which meets any error bound. The total is a scalar
-    subquery over the same scan.
+    and the counts are exact, which meets any error bound. The total is the sum of the
+    per-key counts, a scalar subquery over the same aggregate, so the table is scanned
+    once and the shuffled counts are reused.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum(count_name)).scalar()
     return counts.filter(F.col(count_name) >= total * F.lit(share))

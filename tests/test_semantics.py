@@ -186,3 +186,18 @@ def test_completed_years_agree_with_anniversaries(spark):
         return years - (1 if (b.month, b.day) < (a.month, a.day) else 0)
 
     assert all(r.y == anniversaries(r.a, r.b) for r in got)
+
+
+def test_longest_since_hire_and_longest_in_role_can_differ(spark):
+    # Person 1 was hired first but became a manager last; person 2 has led longest.
+    dm = dept_emp_df(spark, [(1, "d1", D(1999, 1, 1), OPEN), (2, "d2", D(1990, 1, 1), OPEN),
+                             (2, "d2", D(1990, 1, 4), OPEN)])
+    emp = employees_df(spark, [(1, "A", "B", D(1980, 1, 1)), (2, "C", "D", D(1988, 1, 1))])
+    sal = salaries_df(spark, [(1, 10, D(1999, 1, 1), OPEN), (2, 20, D(1990, 1, 1), OPEN)])
+    tenures = ranking.manager_tenures(dm, emp, sal, D(2000, 1, 1))
+    by_hire = ranking.longest_since_hire(tenures).collect()
+    in_role = ranking.longest_in_role(tenures).collect()
+    assert {r.emp_no for r in by_hire} == {1}
+    # Both of person 2's spells are triples; the latest start (1990-01-04) sets the role
+    # time: 3649 days / 365 = 9.99726, 9.9973 at four places, then 10.00 at two.
+    assert [(r.emp_no, r.as_manager) for r in in_role] == [(2, 10.0), (2, 10.0)]
