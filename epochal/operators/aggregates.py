@@ -209,3 +209,35 @@ def headcount_at_year_ends(dept_emp: DataFrame, first_year: int, last_year: int)
         "dept_no",
         F.col("n").cast("long").alias("emp_quantity"),
     )
+
+
+def headcount_history(dept_emp: DataFrame) -> DataFrame:
+    """Current membership rows per department as an effective-dated series.
+
+    One row per department and stretch of days with an unchanged positive count:
+    dept_no, valid_from, valid_to (both included; the last stretch of open spells ends
+    on 9999-01-01) and emp_quantity. Each usable spell becomes +1 on from_date and -1 on
+    the day after to_date; per (department, day) sums are combined map-side, and the
+    running count is windowed per department over its change days only, a number
+    bounded by the calendar, not by the head count.
+    """
+    usable = dept_emp.filter(F.col("to_date").isNotNull() & (F.col("from_date") <= F.col("to_date")))
+    events = usable.select(
+        dept_key("dept_no").alias("dept_no"),
+        F.explode(
+            F.array(
+                F.struct(F.col("from_date").alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.date_add("to_date", 1).alias("day"), F.lit(-1).alias("delta")),
+            )
+        ).alias("e"),
+    ).groupBy("dept_no", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
+    w = Window.partitionBy("dept_no").orderBy("day")
+    stretches = events.select(
+        "dept_no",
+        F.col("day").alias("valid_from"),
+        F.date_sub(F.lead("day").over(w), 1).alias("valid_to"),
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
+    )
+    return stretches.filter(F.col("n") > 0).select(
+        "dept_no", "valid_from", "valid_to", F.col("n").cast("long").alias("emp_quantity")
+    )

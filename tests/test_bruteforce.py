@@ -7,7 +7,6 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from epochal.functions.text import email_key
 from epochal.operators import approx, integrity
@@ -292,3 +291,15 @@ def test_top_courses_bounds_on_data(spark, data_root, share):
         if n < share / 2 * total:
             assert c not in got
     assert all(abs(got[c] - counts[c]) <= 0.001 * total for c in got)
+
+
+@pytest.mark.parametrize("day", [D(1985, 1, 1), D(1993, 2, 28), D(2000, 6, 15), D(2002, 12, 31), D(2030, 1, 1)])
+def test_headcount_history_equals_the_as_of_headcount(spark, data_root, day):
+    from epochal.operators import aggregates as agg
+
+    dept_emp = read_table(spark, f"{data_root}/odd", "dept_emp")
+    history = agg.headcount_history(dept_emp)
+    covering = history.filter((history.valid_from <= day) & (history.valid_to >= day)).select("dept_no", "emp_quantity")
+    assert sorted(tuple(r) for r in covering.collect()) == sorted(
+        tuple(r) for r in agg.current_headcount(dept_emp, day).collect()
+    )
