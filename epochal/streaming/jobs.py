@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,12 +100,12 @@ def salary_stream_current_avg_by_dept(
     """Mean current salary per department, maintained while salary files arrive.
 
     Arriving salary rows current at the pinned ``as_of`` are paired with the current
-    spells of the static dept_emp table (a stream-static join) and summed per
-    department in the state store. Each epoch logs the changed department totals; the
+    spells of the static dept_emp table (a stream-static join; the spells are filtered
+    once and cached for the run) and summed per department in the state store. Each epoch logs the changed department totals; the
     result is the exact mean of each department's latest totals.
     """
     day = fixed_as_of(spark, as_of)
-    spells = current_memberships(dept_emp, day).select("emp_no", "dept_no")
+    spells = current_memberships(dept_emp, day).select("emp_no", "dept_no").persist(StorageLevel.MEMORY_AND_DISK)
     pay = parquet_stream(spark, salary_source, SALARIES).filter(is_current(day)).select("emp_no", "salary")
     totals = pay.join(spells, "emp_no", "inner").groupBy("dept_no").agg(
         F.sum("salary").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
@@ -117,7 +118,10 @@ def salary_stream_current_avg_by_dept(
     def handle(batch: DataFrame, epoch: int) -> None:
         log_and_compact(batch, out_dir, epoch, DEPT_TOTALS, latest, COMPACT_EVERY)
 
-    _run(totals, checkpoint_dir, "update", handle, "salary_current_avg_by_dept")
+    try:
+        _run(totals, checkpoint_dir, "update", handle, "salary_current_avg_by_dept")
+    finally:
+        spells.unpersist()
     merged = read_merged(spark, out_dir, DEPT_TOTALS, latest)
     return merged.select("dept_no", exact_mean(F.col("total"), F.col("n"), 2).alias("avg_salary")).orderBy(
         "dept_no"
@@ -261,12 +265,19 @@ def salary_stream_validated_sink(
     """Write arriving salary rows to a clean table, diverting unusable ones.
 
     A row is diverted with its rule when to_date is null ('null_to_date'), the period
-    runs backwards ('reversed') or the person is unknown ('unknown_emp_no'). Clean rows
+    runs backwards ('reversed') or the person is unknown ('unknown_emp_no'); the known
+    people are computed once and cached for the run. Clean rows
     go to ``out_dir/clean`` and diverted ones to ``out_dir/quarantine``, each epoch
     committed once. Returns the clean table.
     """
     pay = parquet_stream(spark, salary_source, SALARIES)
-    people = employees.select("emp_no").filter(F.col("emp_no").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    people = (
+        employees.select("emp_no")
+        .filter(F.col("emp_no").isNotNull())
+        .distinct()
+        .withColumn("_known", F.lit(True))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     cols = [f.name for f in SALARIES.fields]
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -284,7 +295,10 @@ def salary_stream_validated_sink(
         finally:
             tagged.unpersist()
 
-    _run(pay, checkpoint_dir, "append", handle, "salary_validated_sink")
+    try:
+        _run(pay, checkpoint_dir, "append", handle, "salary_validated_sink")
+    finally:
+        people.unpersist()
     return read_log(spark, f"{out_dir}/clean", SALARIES)
 
 
