@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epochal.functions.exact import rescale_units, units_to_double
+from epochal.functions.exact import ratio_units, rescale_units, units_to_double
 from epochal.functions.temporal import (
+    OPEN_END,
     DateLike,
     as_of_date,
     completed_years,
@@ -22,7 +23,6 @@ from epochal.functions.temporal import (
 from epochal.functions.text import dept_key, full_name
 from epochal.operators.aggregates import dept_salary_totals
 from epochal.operators.snapshot import current_pairs, current_rows, current_salaries
-from epochal.functions.exact import ratio_units
 
 
 def _current_managers(dept_manager: DataFrame, employees: DataFrame, as_of: DateLike) -> DataFrame:
@@ -271,3 +271,40 @@ def payroll_cut(
         units_to_double(F.col("pay_u"), 2).alias("month_salary"),
         units_to_double(F.col("cum_u"), 2).alias("cum_sum"),
     )
+
+
+def overlapping_spells(spells: DataFrame) -> DataFrame:
+    """Spells of a department that overlap another spell of the same department.
+
+    Two spells overlap when they start on the same day or share more than a boundary
+    day (a handover on the day one ends and the next begins is not an overlap). A null
+    to_date counts as open. In start order, a spell overlaps an earlier one exactly when
+    the latest end before it lies after its start, or the previous spell starts the same
+    day, and a later one exactly when the next spell starts before its end or on its
+    start day, so windows over each department's spells find them without pairing spells
+    (for spells that do not run backwards). Columns: dept_no, emp_no, from_date, to_date (as stored).
+    """
+    rows = spells.select(
+        dept_key("dept_no").alias("dept_no"),
+        "emp_no",
+        "from_date",
+        "to_date",
+        F.coalesce("to_date", F.lit(OPEN_END)).alias("_end"),
+    )
+    w = Window.partitionBy("dept_no").orderBy("from_date", "emp_no", "_end")
+    earlier_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    prev_start = F.lag("from_date").over(w)
+    next_start = F.lead("from_date").over(w)
+    flagged = rows.select(
+        "dept_no",
+        "emp_no",
+        "from_date",
+        "to_date",
+        (
+            (earlier_end > F.col("from_date"))
+            | (prev_start == F.col("from_date"))
+            | (next_start < F.col("_end"))
+            | (next_start == F.col("from_date"))
+        ).alias("_overlaps"),
+    )
+    return flagged.filter(F.col("_overlaps")).drop("_overlaps")
