@@ -148,3 +148,20 @@ def test_as_of_filters_reach_the_scan(spark, data_root):
     assert len(filters) == 2
     for f in filters:
         assert "LessThanOrEqual(from_date,2000-06-15)" in f and "GreaterThanOrEqual(to_date,2000-06-15)" in f
+
+
+def test_hot_key_aggregates_combine_before_the_shuffle(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    from epochal.plans import school
+
+    for df in (hr.current_avg_salary_by_dept(spark, folder), hr.dept_arrivals_by_year(spark, folder),
+               school.students_per_teacher(spark, folder), school.approx_top_courses(spark, folder)):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "partial_" in plan
+
+
+def test_running_mean_windows_over_totals_only(spark, data_root):
+    df = hr.running_avg_salary_by_dept_year(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    window_lines = [line for line in plan.splitlines() if line.strip().startswith(("Window", "+- Window"))]
+    assert len(window_lines) == 1 and window_lines[0].count("windowspecdefinition") == 2
