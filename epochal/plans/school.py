@@ -125,6 +125,8 @@ def teacher_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def teacher_key_report(teachers: DataFrame) -> DataFrame:
+    """Primary-key breaches of teacher_no and unique-key breaches of phone_no:
+    key_name, key_value, n_rows."""
     primary = integrity.primary_key_violations(teachers, ["teacher_no"]).select(
         F.lit("teacher_no").alias("key_name"), F.col("teacher_no").alias("key_value"), "n_rows"
     )
@@ -163,6 +165,8 @@ def student_foreign_key_orphans(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def foreign_key_report(students: DataFrame, teachers: DataFrame, courses: DataFrame) -> DataFrame:
+    """Student rows whose teacher or course reference resolves to no parent row, one
+    row per broken reference: student_no, teacher_no, course_no, fk."""
     cols = ["student_no", "teacher_no", "course_no"]
     by_teacher = integrity.foreign_key_orphans(students.select(*cols), teachers, "teacher_no")
     by_course = integrity.foreign_key_orphans(students.select(*cols), courses, "course_no")
