@@ -65,7 +65,9 @@ def record_components(links: DataFrame, records: DataFrame, max_rounds: int = MA
 
     ``links``: item, value (a record and a value it carries; null values are ignored).
     ``records``: item, label for every record (label may be null). Returns item, label
-    with label the smallest label in the record's group, as a checkpointed table.
+    with label the smallest label in the record's group. The result reads the records
+    and the checkpointed group labels only, so it can be recomputed without rerunning
+    the rounds.
     """
     pairs = links.select("item", "value").filter(F.col("value").isNotNull()).distinct()
     shared = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
@@ -73,10 +75,7 @@ def record_components(links: DataFrame, records: DataFrame, max_rounds: int = MA
     records = records.select("item", "label")
     core_records = records.join(core_links.select("item").distinct(), "item", "left_semi")
     grouped = _rounds(core_links, core_records, max_rounds)
-    result = checkpointed(
-        records.join(grouped.withColumnRenamed("label", "group_label"), "item", "left").select(
-            "item", F.coalesce("group_label", "label").alias("label")
-        )
-    )
     core_links.unpersist()
-    return result
+    return records.join(grouped.withColumnRenamed("label", "group_label"), "item", "left").select(
+        "item", F.coalesce("group_label", "label").alias("label")
+    )
