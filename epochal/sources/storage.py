@@ -5,9 +5,12 @@ the session's checkpoint directory (``spark.checkpoint.dir``), which on a cluste
 shared storage that every executor and a restarted driver can see. A machine-local
 temporary folder is never used.
 
-A table counts as written when Spark's commit marker ``_SUCCESS`` is present: the file
-committer writes it only after every task has committed, so a stopped job leaves a
-folder without it, and a rerun replaces that folder.
+A table counts as written when its folder exists with Spark's commit marker
+``_SUCCESS``. Writes go to a hidden attempt folder that is renamed into place only after
+Spark commits it, so a stopped job leaves nothing at the table's path and a rerun writes
+it afresh; nothing is ever deleted or overwritten. The rename is atomic on HDFS and
+local file systems; on object stores, where a rename copies, a table format with
+atomic commits is the better home for these tables.
 """
 
 from __future__ import annotations
@@ -54,18 +57,31 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet_once(df, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a completed write is already there.
-
-    Returns True when it wrote. An interrupted earlier attempt is overwritten, so a
-    rerun after a stop leaves exactly one copy of the rows.
+    """Write ``df`` as the table at ``path`` unless a completed write is already there.
+
+    Returns True when it wrote. The rows go first to a new hidden sibling folder
+    (``_attempt-<name>-<id>``, ignored by readers because of its leading underscore);
+    only after Spark has committed that write is it renamed to ``path``. A run stopped
+    midway therefore leaves nothing at ``path``, and a rerun writes a fresh attempt, so
+    the table is written exactly once and no folder is ever deleted or overwritten.
+    A folder at ``path`` without a commit marker was not made by a completed write here
+    and is refused rather than replaced.
     """
     spark = df.sparkSession
     if is_committed(spark, path):
         return False
-    writer = df.write.mode("overwrite")
+    if exists(spark, path):
+        raise RuntimeError(f"{path} holds an incomplete table; move it aside before writing there")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempt-{name}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(attempt)
+    fs, source = _fs_path(spark, attempt)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move the committed write {attempt} to {path}")
     return True
 
 

@@ -3,8 +3,9 @@
 Every micro-batch (epoch) writes its output to its own folder ``<table>/epoch=<n>`` and
 commits it once. When a stopped query restarts from its checkpoint, Spark replays the
 epochs that were planned but not marked done; a replayed epoch finds its folder already
-committed and skips the write, or overwrites an interrupted one. So each epoch's rows
-land exactly once, without any coordination beyond the file commit.
+committed and skips the write, or, if the earlier attempt stopped before its commit,
+writes it afresh (see ``write_parquet_once``). So each epoch's rows land exactly once,
+without any coordination beyond the file commit.
 
 Table shapes built on this:
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from epochal.plans import changes, hr, layouts, loading, upserts
@@ -65,16 +66,30 @@ def test_load_rerun_does_not_load_twice(spark, data_root, scratch):
     assert [m["numPartitions"] for m in scan_metrics(loaded)] == [1]
 
 
-def test_interrupted_write_is_redone(spark, scratch):
+def test_interrupted_write_is_redone_without_deleting(spark, scratch):
     path = f"{scratch}/t"
     df = spark.createDataFrame([(1,), (2,)], "x long")
-    df.limit(1).write.parquet(path)
-    spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
-        spark.sparkContext._jsc.hadoopConfiguration()
-    ).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"), False)
+    # What a stopped run leaves behind: a hidden attempt folder, nothing at the path.
+    df.limit(1).write.parquet(f"{scratch}/_attempt-t-stopped")
     assert not is_committed(spark, path)
     assert write_parquet_once(df, path)
     assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch}/_attempt-t-stopped").count() == 1
+    assert not write_parquet_once(df.union(df), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_foreign_incomplete_folder_is_refused_and_kept(spark, scratch):
+    path = f"{scratch}/t"
+    df = spark.createDataFrame([(1,)], "x long")
+    df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration()).delete(
+        jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"), False
+    )
+    with pytest.raises(RuntimeError):
+        write_parquet_once(df, path)
+    assert spark.read.parquet(path).count() == 1
 
 
 def test_hr_ingest_counts_add_up(spark, data_root, scratch):
