@@ -17,16 +17,20 @@ def merge_latest(
 ) -> DataFrame:
     """One row per key: the latest delivery's row, else the table's row.
 
-    ``deliveries`` must carry ``seq_col`` (larger is later); ``table`` rows rank below
-    every delivery. Ties of equal sequence are broken by the row values, so the result
-    never depends on task order. Returns the table's columns.
+    ``deliveries`` must carry ``seq_col``, any orderable column (larger is later), such
+    as a load time or a (file, row position) struct; ``table`` rows rank below every
+    delivery. Ties of equal sequence are broken by the row values, so the result never
+    depends on task order. Returns the table's columns.
     """
     cols = [c for c in deliveries.columns if c != seq_col]
     values = [c for c in cols if c not in keys]
-    incoming = deliveries.select(*cols, F.lit(1).alias("_src"), F.col(seq_col).cast("long").alias("_seq"))
+    seq_type = deliveries.schema[seq_col].dataType
+    incoming = deliveries.select(*cols, F.lit(1).alias("_src"), F.col(seq_col).alias("_seq"))
     rows = incoming
     if table is not None:
-        rows = table.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_seq")).unionByName(incoming)
+        rows = table.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast(seq_type).alias("_seq")).unionByName(
+            incoming
+        )
     best = rows.groupBy(*keys).agg(
         F.max(F.struct("_src", "_seq", *values)).alias("_r")
     )
