@@ -31,7 +31,8 @@ from epochal.operators.snapshot import current_memberships
 from epochal.sources.schemas import DEPT_EMP, SALARIES, STUDENTS
 from epochal.streaming.sinks import log_and_compact, read_log, read_merged, write_epoch_once
 
-# Files taken per micro-batch; bounds the batch size whatever the backlog.
+# Files taken per micro-batch by default; bounds the batch size whatever the backlog.
+# Each job takes ``max_files`` to size batches for its cluster.
 MAX_FILES_PER_TRIGGER = 1
 
 # Epochs between compactions of a keyed result table.
@@ -96,6 +97,7 @@ def salary_stream_current_avg_by_dept(
     out_dir: str,
     checkpoint_dir: str,
     as_of: DateLike = None,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Mean current salary per department, maintained while salary files arrive.
 
@@ -106,7 +108,7 @@ def salary_stream_current_avg_by_dept(
     """
     day = fixed_as_of(spark, as_of)
     spells = current_memberships(dept_emp, day).select("emp_no", "dept_no").persist(StorageLevel.MEMORY_AND_DISK)
-    pay = parquet_stream(spark, salary_source, SALARIES).filter(is_current(day)).select("emp_no", "salary")
+    pay = parquet_stream(spark, salary_source, SALARIES, max_files).filter(is_current(day)).select("emp_no", "salary")
     totals = pay.join(spells, "emp_no", "inner").groupBy("dept_no").agg(
         F.sum("salary").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
     )
@@ -138,14 +140,18 @@ ARRIVALS = T.StructType(
 
 
 def dept_arrivals_stream(
-    spark: SparkSession, spell_source: str, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    spell_source: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running count of spells starting per year and department from a spell stream.
 
     No watermark is set, so rows of old years arriving late still count; the state
     holds one counter per (year, department).
     """
-    spells = parquet_stream(spark, spell_source, DEPT_EMP)
+    spells = parquet_stream(spark, spell_source, DEPT_EMP, max_files)
     counts = spells.groupBy(
         F.year("from_date").cast("long").alias("year"), dept_key("dept_no").alias("dept_no")
     ).agg(F.count(F.lit(1)).alias("quantity"))
@@ -166,7 +172,11 @@ KEY_COUNTS = T.StructType(
 
 
 def student_duplicate_keys_stream(
-    spark: SparkSession, student_source: str, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    student_source: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Flag student numbers once a second row with the number arrives.
 
@@ -174,7 +184,7 @@ def student_duplicate_keys_stream(
     the numbers whose count changed and is now at least two, so a flag appears in the
     epoch of the second arrival and is raised again as later copies arrive.
     """
-    students = parquet_stream(spark, student_source, STUDENTS)
+    students = parquet_stream(spark, student_source, STUDENTS, max_files)
     counts = students.groupBy("student_no").agg(F.count(F.lit(1)).alias("dublicate"))
 
     def latest(df: DataFrame) -> DataFrame:
@@ -193,7 +203,12 @@ TEACHER_COUNTS = T.StructType(
 
 
 def students_per_teacher_stream(
-    spark: SparkSession, student_source: str, teachers: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    student_source: str,
+    teachers: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running number of student rows per teacher, with the teachers' names.
 
@@ -201,7 +216,7 @@ def students_per_teacher_stream(
     names are attached when the result is read, so a renamed teacher shows the current
     name.
     """
-    students = parquet_stream(spark, student_source, STUDENTS).filter(F.col("teacher_no").isNotNull())
+    students = parquet_stream(spark, student_source, STUDENTS, max_files).filter(F.col("teacher_no").isNotNull())
     counts = students.groupBy("teacher_no").agg(F.count(F.lit(1)).alias("count"))
 
     def latest(df: DataFrame) -> DataFrame:
@@ -225,7 +240,11 @@ def _newest_per_person(df: DataFrame) -> DataFrame:
 
 
 def latest_salary_per_employee(
-    spark: SparkSession, salary_source: str, table_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    salary_source: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Upsert each person's most recently starting salary period into a keyed table.
 
@@ -238,7 +257,7 @@ def latest_salary_per_employee(
     bounds the logs a read has to merge. Each file is committed once per epoch, and a
     replayed epoch reads only epochs before it, so restarts write the same table.
     """
-    pay = parquet_stream(spark, salary_source, SALARIES).filter(
+    pay = parquet_stream(spark, salary_source, SALARIES, max_files).filter(
         F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date"))
     )
     cols = [f.name for f in SALARIES.fields]
@@ -261,6 +280,7 @@ def salary_stream_validated_sink(
     employees: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Write arriving salary rows to a clean table, diverting unusable ones.
 
@@ -270,7 +290,7 @@ def salary_stream_validated_sink(
     go to ``out_dir/clean`` and diverted ones to ``out_dir/quarantine``, each epoch
     committed once. Returns the clean table.
     """
-    pay = parquet_stream(spark, salary_source, SALARIES)
+    pay = parquet_stream(spark, salary_source, SALARIES, max_files)
     people = (
         employees.select("emp_no")
         .filter(F.col("emp_no").isNotNull())
