@@ -241,3 +241,43 @@ WITH t AS (
 )
 SELECT table_name, ok AS rows_written, n - ok AS rows_quarantined FROM t
 """
+
+
+def hr_quarantine_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows the HR ingest diverted, per table and broken rule: table_name, rule, n_rows.
+
+    Runs ``ingest_hr_history`` into ``out_dir`` (a no-op for tables already committed
+    there) and counts its quarantine; a row breaking two rules counts under both.
+    """
+    out = out_dir or fresh_dir(spark, "hr")
+    ingest_hr_history(spark, raw_dir, out)
+    parts = [
+        read_quarantined(spark, out, name, SCHEMAS[name], BROKEN)
+        .select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule"))
+        .groupBy("table_name", "rule")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        for name in HR_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+HR_QUARANTINE_REPORT_SQL = """
+WITH r AS (
+  SELECT 'employees' AS table_name, 'null_emp_no' AS rule FROM employees WHERE emp_no IS NULL
+  UNION ALL SELECT 'employees', 'null_hire_date' FROM employees WHERE hire_date IS NULL
+  UNION ALL SELECT t, 'null_emp_no' FROM (
+    SELECT 'salaries' AS t, emp_no FROM salaries UNION ALL SELECT 'dept_emp', emp_no FROM dept_emp
+    UNION ALL SELECT 'dept_manager', emp_no FROM dept_manager) x WHERE emp_no IS NULL
+  UNION ALL SELECT t, 'null_from_date' FROM (
+    SELECT 'salaries' AS t, from_date FROM salaries UNION ALL SELECT 'dept_emp', from_date FROM dept_emp
+    UNION ALL SELECT 'dept_manager', from_date FROM dept_manager) x WHERE from_date IS NULL
+  UNION ALL SELECT t, 'null_to_date' FROM (
+    SELECT 'salaries' AS t, to_date FROM salaries UNION ALL SELECT 'dept_emp', to_date FROM dept_emp
+    UNION ALL SELECT 'dept_manager', to_date FROM dept_manager) x WHERE to_date IS NULL
+  UNION ALL SELECT t, 'reversed' FROM (
+    SELECT 'salaries' AS t, from_date, to_date FROM salaries
+    UNION ALL SELECT 'dept_emp', from_date, to_date FROM dept_emp
+    UNION ALL SELECT 'dept_manager', from_date, to_date FROM dept_manager) x WHERE from_date > to_date
+)
+SELECT table_name, rule, COUNT(*) AS n_rows FROM r GROUP BY 1, 2
+"""
