@@ -303,3 +303,16 @@ def test_headcount_history_equals_the_as_of_headcount(spark, data_root, day):
     assert sorted(tuple(r) for r in covering.collect()) == sorted(
         tuple(r) for r in agg.current_headcount(dept_emp, day).collect()
     )
+
+
+def test_match_evidence_lists_the_shared_values(spark):
+    # Made-up enrolments: 1 and 2 share an e-mail; 3 matches 1 by name and birthday.
+    rows = [(1, 1, 1, "Ana Kor", "a@x.org", D(2000, 3, 4)), (2, 1, 1, "Bo Lin", " A@x.org", D(1999, 1, 1)),
+            (3, 1, 1, "ana  kor", None, D(2001, 3, 4)), (4, 1, 1, "Cy Dee", "c@x.org", D(1998, 5, 6))]
+    got = {r.student_no: (r.person_no, r.shared_values) for r in
+           matching.match_evidence(spark.createDataFrame(rows, STUDENTS)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert all(p == 1 for p, _ in got.values())
+    assert got[2][1] == ["e:a@x.org"]
+    assert "e:a@x.org" in got[1][1] and any(v.startswith("b") for v in got[1][1])
+    assert all(v.startswith("b") for v in got[3][1]) and got[3][1]
