@@ -1,0 +1 @@
+"""Analytics and table jobs over effective-dated HR tables and a course database, on Spark."""

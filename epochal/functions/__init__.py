@@ -1,0 +1 @@
+"""Column expressions: exact rounding, the as-of rule and day counts, key normalisation."""

@@ -1,0 +1 @@
+"""DataFrame operators that the named queries are built from."""
