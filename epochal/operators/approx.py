@@ -7,6 +7,8 @@ summarised inside each task and only the small partial states are shuffled.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, count_name: str = "est_
     it sees, the same footprint as a frequent-items summary over a catalogue-sized key,
     and the counts are exact, which meets any error bound. The total is the sum of the
     per-key counts, a scalar subquery over the same aggregate, so the table is scanned
-    once and the shuffled counts are reused.
+    once and the shuffled counts are reused. The share is compared in exact decimal
+    arithmetic, so a key at exactly the share is always kept.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     total = counts.agg(F.sum(count_name)).scalar()
-    return counts.filter(F.col(count_name) >= total * F.lit(share))
+    threshold = total.cast("decimal(38,0)") * F.lit(Decimal(str(share)))
+    return counts.filter(F.col(count_name).cast("decimal(38,0)") >= threshold)

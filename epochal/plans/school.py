@@ -234,6 +234,12 @@ def approx_top_courses(spark: SparkSession, tables_dir: str, share: float = 0.01
     return approx.heavy_hitters(read_table(spark, tables_dir, "students"), "course_no", share)
 
 
+APPROX_TOP_COURSES_SQL = """
+WITH c AS (SELECT course_no, COUNT(*) AS est_rows FROM students GROUP BY course_no)
+SELECT course_no, est_rows FROM c WHERE est_rows >= 0.01 * (SELECT SUM(est_rows) FROM c)
+"""
+
+
 def teacher_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teacher numbers grouped transitively by shared number, phone or normalised name;
     group_no is the smallest teacher number of the group."""
