@@ -89,9 +89,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint directory, computing it once.
 
     Checkpointing cuts the lineage, so a lost executor never recomputes what came
-    before. The rows are cached first, so the checkpoint write reads the cache instead
+    before. The folder is the session's ``spark.checkpoint.dir``, applied to the
+    SparkContext when it was set after the context started. The rows are cached first, so the checkpoint write reads the cache instead
     of running the plan a second time; the cache is dropped once the files exist.
     """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
