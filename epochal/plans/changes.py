@@ -34,14 +34,24 @@ def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType)
 
 
 def append_batch(
-    table_dir: str, batch: DataFrame, batch_id: str, spec: TableSpec | None
+    table_dir: str,
+    batch: DataFrame,
+    batch_id: str,
+    spec: TableSpec | None,
+    by_position: bool = False,
 ) -> bool:
     """Append ``batch`` unless one of its rows breaks a rule of ``spec``.
 
     Duplicates are kept. A batch with any broken rule is refused whole and nothing is
     written; ``spec=None`` appends without checks (a table with no rules in force).
+    With ``by_position`` the batch's columns are taken in the order of ``spec``'s
+    declared columns whatever their names, as an insert without a column list does.
     Returns True when the batch is stored.
     """
+    if by_position:
+        if spec is None or len(batch.columns) != len(spec.columns):
+            raise ValueError("appending by position needs a spec with as many columns as the batch")
+        batch = batch.toDF(*spec.columns)
     if spec is not None:
         broken = integrity.column_rule_violations(batch, spec).limit(1).count()
         if broken:

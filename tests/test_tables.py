@@ -111,6 +111,9 @@ def test_append_refuses_a_bad_batch_and_keeps_copies(spark, data_root, scratch):
     assert changes.append_batch(table, changes.copies_of(good, 2), "2", STUDENTS_SPEC)
     assert changes.append_batch(table, changes.copies_of(good, 2), "2", STUDENTS_SPEC)
     assert changes.read_batch_table(spark, table, STUDENTS).count() == students.count() + 10
+    positional = good.limit(1).toDF("a", "b", "c", "d", "e", "f")
+    assert changes.append_batch(table, positional, "3", STUDENTS_SPEC, by_position=True)
+    assert changes.read_batch_table(spark, table, STUDENTS).count() == students.count() + 11
 
 
 def test_cascade_delete_keeps_unlisted_rows(spark, data_root, scratch):
