@@ -38,8 +38,13 @@ def name_key(col: str | Column) -> Column:
     """Name as compared: trimmed, inner white space collapsed, case folded; empty is null.
 
     Runs of white space become one space in a single pass, after which trimming spaces
-    is enough.
+    is enough. The pass runs only on names that hold a double space or white space other
+    than a space; plain substring tests leave every other name to a cheap trim.
     """
     c = F.col(col) if isinstance(col, str) else col
-    n = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    irregular = c.contains("  ")
+    for ch in WHITE_SPACE[1:]:
+        irregular = irregular | c.contains(ch)
+    collapsed = F.when(irregular, F.regexp_replace(c, r"\s+", " ")).otherwise(c)
+    n = F.lower(F.trim(collapsed))
     return F.when(n == "", F.lit(None).cast("string")).otherwise(n)

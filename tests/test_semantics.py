@@ -201,3 +201,11 @@ def test_longest_since_hire_and_longest_in_role_can_differ(spark):
     # Both of person 2's spells are triples; the latest start (1990-01-04) sets the role
     # time: 3649 days / 365 = 9.99726, 9.9973 at four places, then 10.00 at two.
     assert [(r.emp_no, r.as_manager) for r in in_role] == [(2, 10.0), (2, 10.0)]
+
+
+def test_name_key_collapses_every_kind_of_white_space(spark):
+    from epochal.functions.text import name_key
+
+    rows = [(" Ana  Kor ",), ("ana\tkor",), ("ANA \n KOR",), ("Ana Kor",), ("   ",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "n string")
+    assert [r[0] for r in df.select(name_key("n")).collect()] == ["ana kor"] * 4 + [None, None, None]
