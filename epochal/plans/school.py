@@ -247,9 +247,20 @@ def teacher_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def teacher_groups(teachers: DataFrame) -> DataFrame:
-    """A teachers row is a record; its number, phone and normalised name are its values."""
+    """A teachers row is a record; its number, phone and normalised name are its values.
+
+    A record is identified by its three values joined with ``|``: the number and phone
+    hold only digits or the null marker ``~``, and the name comes last with an empty
+    string for null (a normalised name is never empty), so distinct rows get distinct
+    ids.
+    """
     rows = teachers.select(
-        F.to_json(F.struct("teacher_no", "phone_no", name_key("teacher_name").alias("name"))).alias("item"),
+        F.concat_ws(
+            "|",
+            F.coalesce(F.col("teacher_no").cast("string"), F.lit("~")),
+            F.coalesce(F.col("phone_no").cast("string"), F.lit("~")),
+            F.coalesce(name_key("teacher_name"), F.lit("")),
+        ).alias("item"),
         "teacher_no",
         F.array(
             F.concat(F.lit("n:"), F.col("teacher_no").cast("string")),
