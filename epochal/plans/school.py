@@ -166,13 +166,34 @@ def student_foreign_key_orphans(spark: SparkSession, tables_dir: str) -> DataFra
 
 def foreign_key_report(students: DataFrame, teachers: DataFrame, courses: DataFrame) -> DataFrame:
     """Student rows whose teacher or course reference resolves to no parent row, one
-    row per broken reference: student_no, teacher_no, course_no, fk."""
-    cols = ["student_no", "teacher_no", "course_no"]
-    by_teacher = integrity.foreign_key_orphans(students.select(*cols), teachers, "teacher_no")
-    by_course = integrity.foreign_key_orphans(students.select(*cols), courses, "course_no")
-    return by_teacher.select(*cols, F.lit("teacher_no").alias("fk")).unionByName(
-        by_course.select(*cols, F.lit("course_no").alias("fk"))
+    row per broken reference: student_no, teacher_no, course_no, fk.
+
+    Students are scanned once: each row is left-joined to the distinct parent keys,
+    which flags the references that found a parent, and the broken ones are exploded
+    into rows. A null teacher_no is never an orphan. Joins on a hot teacher or course
+    are split by adaptive execution.
+    """
+    known_teachers = (
+        teachers.select("teacher_no").filter(F.col("teacher_no").isNotNull()).distinct()
+        .withColumn("_teacher_known", F.lit(True))
+    )
+    known_courses = (
+        courses.select("course_no").filter(F.col("course_no").isNotNull()).distinct()
+        .withColumn("_course_known", F.lit(True))
+    )
+    flagged = (
+        students.select("student_no", "teacher_no", "course_no")
+        .join(known_teachers, "teacher_no", "left")
+        .join(known_courses, "course_no", "left")
+    )
+    broken = F.filter(
+        F.array(
+            F.when(F.col("teacher_no").isNotNull() & F.col("_teacher_known").isNull(), F.lit("teacher_no")),
+            F.when(F.col("_course_known").isNull(), F.lit("course_no")),
+        ),
+        lambda x: x.isNotNull(),
     )
+    return flagged.select("student_no", "teacher_no", "course_no", F.explode(broken).alias("fk"))
 
 
 STUDENT_FOREIGN_KEY_ORPHANS_SQL = """
