@@ -183,3 +183,14 @@ def test_running_mean_windows_over_totals_only(spark, data_root):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     window_lines = [line for line in plan.splitlines() if line.strip().startswith(("Window", "+- Window"))]
     assert len(window_lines) == 1 and window_lines[0].count("windowspecdefinition") == 2
+
+
+def test_cleanup_removes_exactly_the_surplus_rows(spark, data_root, scratch):
+    from epochal.plans import school
+
+    folder = f"{data_root}/odd"
+    students = read_table(spark, folder, "students")
+    cleaned = changes.student_duplicate_cleanup(spark, folder, f"{scratch}/clean")
+    surplus = school.duplicate_student_surplus_rows(spark, folder)
+    assert students.count() - cleaned.count() == surplus.count()
+    assert cleaned.select("student_no").distinct().count() == cleaned.count()
