@@ -17,6 +17,7 @@ of a key is its largest logged value.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -63,7 +64,7 @@ def _run(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .queryName(name)
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         .start()
     )
     query.awaitTermination()
