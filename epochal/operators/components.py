@@ -1,81 +1,86 @@
-"""Connected components of records linked by shared values, by minimum-label rounds.
+"""Connected components of records, in a number of rounds that grows with the logarithm
+of the longest chain.
 
-Records that share an identifying value (a number, a phone, a normalised name or
-e-mail) belong together, transitively. Records are never paired with each other. The
-graph is bipartite: each record links to the values it carries, and a record's group
-is found by rounds in which every shared value takes the smallest label among its
-records, and every record the smallest label among its values. Each round is two joins
-and two grouped minima with map-side combining, so a value shared by a third of all
-records is reduced inside each task before any shuffle, and adaptive execution splits
-the skewed join partition.
+``connected_components`` takes links between nodes. Each round has two steps. First every
+node tells its larger neighbours about its smallest neighbour; then every node links its
+smaller neighbours, and itself, to the smallest of them. Both steps keep what is connected
+connected and shorten every path, until each group is a star around its smallest node.
+Groups that have become stars leave after the round, so later rounds handle only what is
+still moving.
 
-Only values carried by two or more records can link anything, so the rounds run over
-those values and the records that carry them, usually a small fraction of the data;
-every other record keeps its own label. Rounds stop when no label changes. The label
-table is cached every round and written to the checkpoint directory every few rounds
-to cut the lineage, so a lost executor costs at most a few rounds of recomputation.
+No group is ever gathered in one task: a step is a grouped minimum with map-side combining
+and a join with it, whose hot keys adaptive execution splits. The links are written to the
+checkpoint folder after every round, which cuts the lineage.
 
-Labels may be null (a record without a label of its own); a minimum ignores nulls, so
-a group's label is the smallest label of any record in it.
+``record_components`` groups records that share identifying values (a number, a phone, a
+normalised name): every record links to the smallest record with the same value, never to
+all others.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochal.sources.storage import checkpointed
 
-MAX_ROUNDS = 200
 
-# Rounds between reliable checkpoints of the label table; in between, rounds are cached.
-CHECKPOINT_EVERY = 4
+def _shorten(links: DataFrame) -> DataFrame:
+    """One round over ``links`` (high, low; high > low), giving links of the same kind."""
+    both = links.union(links.select("low", "high")).toDF("node", "other")
+    lowest = both.groupBy("node").agg(F.min("other").alias("least"))
+    outward = (
+        both.filter("other > node")
+        .join(lowest, "node")
+        .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
+        .distinct()
+    )
+    lowest = outward.groupBy("high").agg(F.min("low").alias("least"))
+    inward = outward.join(lowest, "high").select(
+        F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("link")
+    )
+    return inward.select("link.*").filter("high > low").distinct()
+
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """The component of every linked node but the smallest of each: node, component (that smallest node).
 
-def _rounds(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
-    """Minimum-label rounds over record-value ``links`` until no record label changes."""
-    current = checkpointed(labels)
-    previous: DataFrame | None = None
-    for round_no in range(1, max_rounds + 1):
-        value_min = links.join(current, "item", "inner").groupBy("value").agg(F.min("label").alias("offer"))
-        offers = links.join(value_min, "value", "inner").groupBy("item").agg(F.min("offer").alias("offer"))
-        updated = (
-            current.join(offers, "item", "left")
-            .select("item", F.least("label", "offer").alias("label"), F.col("label").alias("old"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        changed = updated.filter(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
-        nxt = updated.select("item", "label")
-        if changed == 0 or round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint(eager=True)
-            updated.unpersist()
-            updated = None
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        current = nxt
-        if changed == 0:
-            return current
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    ``links`` has two columns of one type; direction, repeats, links of a node to itself and
+    nulls do not matter. Nodes without a link to another node are not in the result.
+    """
+    a, b = links.columns
+    ends = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    moving = checkpointed(ends.distinct())
+    settled: list[DataFrame] = []
+    while True:
+        # In a finished star the centre is no link's "high" and each other node has one link.
+        centres = moving.select(F.col("low").alias("high")).distinct()
+        restless = (
+            moving.groupBy("high").agg(F.count(F.lit(1)).alias("n")).join(centres.withColumn("inner", F.lit(True)), "high", "left")
+        ).filter("n > 1 or inner").select("high")
+        busy = moving.join(restless, "high").select("low").union(restless.toDF("low")).distinct()
+        busy = checkpointed(busy)
+        if busy.isEmpty():
+            settled.append(moving)
+            return reduce(DataFrame.union, settled).toDF("node", "component")
+        settled.append(moving.join(busy, "low", "left_anti").select("high", "low"))
+        moving = checkpointed(_shorten(moving.join(busy, "low", "left_semi").select("high", "low")))
 
 
-def record_components(links: DataFrame, records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def record_components(links: DataFrame, records: DataFrame) -> DataFrame:
     """Group records that share values, transitively.
 
     ``links``: item, value (a record and a value it carries; null values are ignored).
     ``records``: item, label for every record (label may be null). Returns item, label
-    with label the smallest label in the record's group. The result reads the records
-    and the checkpointed group labels only, so it can be recomputed without rerunning
-    the rounds.
+    with label the smallest label in the record's group.
     """
-    pairs = links.select("item", "value").filter(F.col("value").isNotNull()).distinct()
-    shared = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    core_links = pairs.join(shared.select("value"), "value", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = links.filter("value is not null and item is not null").select("item", "value").distinct()
+    shared = pairs.groupBy("value").agg(F.min("item").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    groups = checkpointed(connected_components(pairs.join(shared, "value").select("item", "first")))
+    groups = groups.union(groups.select("component", "component").distinct())
     records = records.select("item", "label")
-    core_records = records.join(core_links.select("item").distinct(), "item", "left_semi")
-    grouped = _rounds(core_links, core_records, max_rounds)
-    core_links.unpersist()
-    return records.join(grouped.withColumnRenamed("label", "group_label"), "item", "left").select(
-        "item", F.coalesce("group_label", "label").alias("label")
-    )
+    labels = records.join(groups.toDF("item", "part"), "item", "left")
+    lowest = labels.filter("part is not null").groupBy("part").agg(F.min("label").alias("lowest"))
+    return labels.join(lowest, "part", "left").select("item", F.coalesce("lowest", "label").alias("label"))
