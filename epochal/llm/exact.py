@@ -51,7 +51,8 @@ def equal_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
     placed = scratch.save(placed, "placed-0")
     done = placed.filter("ended").select("row", "part")
     open_rows = placed.filter("not ended").select("row", "part")
-    left = texts.join(open_rows, "row").select("row", "part", F.expr(f"substring(rest, {width + 1})").alias("rest"))
+    # At scale neither side is small. Saying so keeps the plan, and its use of disk, alike at every size.
+    left = texts.join(open_rows.hint("merge"), "row").select("row", "part", F.expr(f"substring(rest, {width + 1})").alias("rest"))
     while True:
         left = scratch.save(left, f"left-{level}")
         if left.isEmpty():
@@ -94,10 +95,12 @@ def mark_numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
         F.char_length(F.coalesce("doc.text", F.lit(""))).alias("n_chars"),
         F.sha2(without_space(F.col("doc.text")).cast("binary"), 256).alias("text_sha256"),
     )
-    members = scratch.save(facts.join(groups, "row", "left"), "members")
+    found = facts.join(groups, "row", "left").withColumn("shared", F.col("part").isNotNull())
+    # Without a part of their own, all single documents would meet in one task of the last join.
+    members = scratch.save(found.withColumn("part", F.coalesce("part", "row")), "members")
     rank = F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("none"), "doc_id", "row")
     best = (
-        members.filter(F.col("part").isNotNull())
+        members.filter("shared")
         .groupBy("part")
         .agg(F.min(rank).alias("best"), F.count(F.lit(1)).alias("size"))
     )
