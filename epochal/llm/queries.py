@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epochal.llm import exact, mixing, near, packing, quality
+from epochal.llm import (
+    chat,
+    exact,
+    language_model,
+    mixing,
+    near,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +64,41 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Checksums of every conversation and its learned texts, read back from formatted windows."""
+    read = chat.read_windows(chat.format_windows(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", 20)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of those outside the held-out seventh."""
+    scores = language_model.score_documents(_table(spark, folder, "documents"), ~_held_out("doc_id", 7, 2))
+    return scores.select(
+        "doc_id", _held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too, exactly or nearly."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counts.count_document_tokens(_table(spark, folder, "documents"))
