@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from epochal.llm.tokens import TextEncoder
+from epochal.llm.tokens import text_encoder
 
 WINDOW = 4096
 UNITS = 64
@@ -172,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(path)
+        encoder = text_encoder(path)
         sequences = TaskContext.get().partitionId() << 40
         numbers: list[int | None] = []
         ids: list[np.ndarray] = []

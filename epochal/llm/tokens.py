@@ -1,14 +1,16 @@
-"""Token ids of whole texts, with each distinct word encoded once per task."""
+"""Token ids of whole texts, with each distinct word encoded once per worker."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 
-#: Distinct words remembered; beyond that the memory starts afresh.
-REMEMBERED = 400_000
+#: Distinct words that a worker gathers before it forgets those not met since the last time.
+REMEMBERED = 500_000
 
 
 class TextEncoder:
@@ -24,12 +26,34 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         probe = ["So it's", "2nd, (é) !?", "A"]
-        self._by_word = self._ids([" ".join(probe), "\n".join(probe)]) == [sum(self._ids(" ".join(probe).split()), [])] * 2
+        whole = self._ids([" ".join(probe), "\n".join(probe)])
+        self._by_word = whole == [sum(self._ids(" ".join(probe).split()), [])] * 2
+        suffix = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        #: Whether a token ends a word, where the vocabulary says so.
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words: those of letters alone are encoded as one text, which is
+        faster and can be cut at the tokens that end a word."""
+        plain = [w for w in words if w.decode().isalpha()] if self._ends.any() else []
+        if plain:
+            ids = np.array(self._ids([b" ".join(plain).decode()])[0], "<u4")
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(plain) and ends[-1] == len(ids):
+                data, at = ids.tobytes(), (4 * ends).tolist()
+                self._known.update(zip(plain, (data[a:b] for a, b in zip([0, *at], at, strict=False)), strict=True))
+                words = [w for w in words if w not in self._known]
+        for word, ids in zip(words, self._ids([w.decode() for w in words]), strict=True):
+            self._known[word] = np.array(ids, "<u4").tobytes()
+
     def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         for text in texts:
@@ -37,11 +61,19 @@ class TextEncoder:
                 yield np.array(self._ids([text.decode()])[0], "<u4")
                 continue
             words = text.split()
-            new = list(set(words).difference(self._known))
+            if len(self._known) > REMEMBERED:
+                self._known, self._older = {}, self._known
+            new = set(words).difference(self._known)
+            if new:
+                again = new.intersection(self._older)
+                self._known.update((w, self._older[w]) for w in again)
+                new -= again
             if new:
-                if len(self._known) > REMEMBERED:
-                    self._known.clear()
-                    new = list(set(words))
-                for word, ids in zip(new, self._ids([w.decode() for w in new]), strict=True):
-                    self._known[word] = np.array(ids, "<u4").tobytes()
+                self._learn(list(new))
             yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """This worker's encoder for a tokenizer file; it keeps what it has learned from task to task."""
+    return TextEncoder(path)
