@@ -54,7 +54,7 @@ def word_targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: f
     targets = [0.0] * len(sizes)
     left, weight = float(sum(sizes)), float(sum(weights))
     for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(most_repeats * sizes[i], left * weights[i] / weight)
+        targets[i] = min(float(most_repeats * sizes[i]), left * weights[i] / weight)
         left, weight = left - targets[i], weight - weights[i]
     return targets
 
