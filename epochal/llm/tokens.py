@@ -44,8 +44,10 @@ class TextEncoder:
         """Remember the ids of new words: those of letters alone are encoded as one text, which is
         faster and can be cut at the tokens that end a word."""
         plain = [w for w in words if w.decode().isalpha()] if self._ends.any() else []
+        # Tokenizers take more than twice the time for a text of twice the length.
+        parts = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         if plain:
-            ids = np.array(self._ids([b" ".join(plain).decode()])[0], "<u4")
+            ids = np.concatenate([np.array(i, "<u4") for i in self._ids([b" ".join(p).decode() for p in parts])])
             ends = np.flatnonzero(self._ends[ids]) + 1
             if len(ends) == len(plain) and ends[-1] == len(ids):
                 data, at = ids.tobytes(), (4 * ends).tolist()
@@ -65,9 +67,9 @@ class TextEncoder:
                 self._known, self._older = {}, self._known
             new = set(words).difference(self._known)
             if new:
-                again = new.intersection(self._older)
+                again = [w for w in new if w in self._older]
                 self._known.update((w, self._older[w]) for w in again)
-                new -= again
+                new.difference_update(again)
             if new:
                 self._learn(list(new))
             yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
