@@ -11,26 +11,12 @@ from pyspark.sql import functions as F
 
 from epochal.sources.storage import checkpointed
 
-# Largest key list or mapping that is shipped whole to every task; larger ones are
-# joined by shuffle, where adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large input is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cascade_delete(
     parent: DataFrame, child: DataFrame, key: str, deleted: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Remove the parents whose ``key`` is listed in ``deleted`` and every child row
     referring to them. Children with a null or unknown reference stay unless listed."""
-    gone = broadcast_if_bounded(deleted.select(key).filter(F.col(key).isNotNull()).distinct())
+    gone = deleted.select(key).filter(F.col(key).isNotNull())
     return parent.join(gone, key, "left_anti"), child.join(gone, key, "left_anti")
 
 
@@ -38,12 +24,13 @@ def cascade_update(
     parent: DataFrame, child: DataFrame, key: str, mapping: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``key`` values found in ``mapping.old_key`` by ``mapping.new_key`` in both
-    tables; nulls and unmapped values stay. Row order of columns is kept."""
-    m = broadcast_if_bounded(
-        mapping.select(F.col("old_key").alias(key), F.col("new_key").alias("_new_key"))
-        .filter(F.col(key).isNotNull())
-        .dropDuplicates([key])
+    tables; nulls and unmapped values stay. A value mapped to two others is refused. Row order of columns is kept."""
+    m = mapping.filter("old_key is not null").groupBy(F.col("old_key").alias(key)).agg(
+        F.min("new_key").alias("_new_key"), F.max("new_key").alias("_other")
     )
+    conflict = m.filter("_new_key != _other").first()
+    if conflict:
+        raise ValueError(f"{key} {conflict[key]} is mapped to {conflict['_new_key']} and {conflict['_other']}")
 
     def apply(df: DataFrame) -> DataFrame:
         cols = [F.coalesce("_new_key", key).alias(key) if c == key else F.col(c) for c in df.columns]

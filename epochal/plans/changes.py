@@ -16,7 +16,7 @@ from epochal.operators import integrity
 from epochal.operators.changes import cascade_delete, cascade_update
 from epochal.plans.school import teacher_key_report
 from epochal.sources.schemas import SCHEMAS, STUDENTS, STUDENTS_SPEC, TableSpec
-from epochal.sources.storage import fresh_dir, write_parquet_once
+from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
 from epochal.sources.tables import read_declared, read_table
 
 BATCH_COL = "batch"
@@ -36,7 +36,7 @@ def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType)
 def append_batch(
     table_dir: str,
     batch: DataFrame,
-    batch_id: str,
+    batch_id: str | None,
     spec: TableSpec | None,
     by_position: bool = False,
 ) -> bool:
@@ -46,7 +46,8 @@ def append_batch(
     written; ``spec=None`` appends without checks (a table with no rules in force).
     With ``by_position`` the batch's columns are taken in the order of ``spec``'s
     declared columns whatever their names, as an insert without a column list does.
-    Returns True when the batch is stored.
+    Without a ``batch_id`` the batch is named after its rows, so a rerun stores nothing
+    twice and another batch is never skipped. Returns True when the batch is stored.
     """
     if by_position:
         if spec is None or len(batch.columns) != len(spec.columns):
@@ -56,7 +57,7 @@ def append_batch(
         broken = integrity.column_rule_violations(batch, spec).limit(1).count()
         if broken:
             return False
-    write_parquet_once(batch.select(*[f.name for f in batch.schema.fields]), f"{table_dir}/{BATCH_COL}={batch_id}")
+    write_parquet_once(batch, f"{table_dir}/{BATCH_COL}={batch_id or content_id(batch)}")
     return True
 
 
@@ -64,7 +65,7 @@ def append_student_batch(
     spark: SparkSession,
     tables_dir: str,
     batch: DataFrame,
-    batch_id: str = "1",
+    batch_id: str | None = None,
     table_dir: str | None = None,
 ) -> DataFrame:
     """Store students (if not yet stored), append ``batch`` under the column rules of
@@ -79,7 +80,7 @@ def append_and_audit_students(
     spark: SparkSession,
     tables_dir: str,
     batch: DataFrame,
-    batch_id: str = "1",
+    batch_id: str | None = None,
     table_dir: str | None = None,
 ) -> DataFrame:
     """With no key in force, append ``batch`` to the stored students and report the

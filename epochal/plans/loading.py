@@ -27,7 +27,7 @@ from epochal.sources.schemas import (
     STUDENTS_SPEC,
     TableSpec,
 )
-from epochal.sources.storage import fresh_dir, write_parquet_once
+from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
 from epochal.sources.tables import read_declared, table_path
 
 
@@ -55,6 +55,7 @@ RULES = T.ArrayType(
     T.StructType([T.StructField("column_name", T.StringType()), T.StructField("rule", T.StringType())])
 )
 BROKEN = T.ArrayType(T.StringType())
+LOAD = "load"
 
 
 def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str) -> None:
@@ -63,17 +64,17 @@ def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str
 
     One scan of the raw input feeds both directories, and no row is shuffled: each task
     writes its clean and its quarantined rows side by side. The write is skipped when
-    already committed.
+    already committed for the same input; another input is added to the table.
     """
     tagged = raw.withColumn("rules", failures).withColumn(
         STATUS, F.when(F.size("rules") == 0, F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
     )
-    write_parquet_once(tagged, f"{out_dir}/{name}", [STATUS])
+    write_parquet_once(tagged, f"{out_dir}/{name}/{LOAD}={content_id(raw)}", [STATUS])
 
 
 def _stored(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType) -> DataFrame:
     full = T.StructType(
-        list(schema.fields) + [T.StructField("rules", rules), T.StructField(STATUS, T.StringType())]
+        list(schema.fields) + [T.StructField("rules", rules), T.StructField(LOAD, T.StringType()), T.StructField(STATUS, T.StringType())]
     )
     return read_declared(spark, f"{out_dir}/{name}", full)
 

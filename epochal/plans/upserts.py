@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from epochal.operators.upsert import merge_latest
 from epochal.sources.schemas import SALARIES, STUDENTS
 from epochal.sources.storage import fresh_dir
-from epochal.streaming.sinks import read_latest, write_epoch_once
+from epochal.streaming.sinks import committed_epochs, read_latest, write_epoch_once
 
 SALARY_KEYS = ["emp_no", "from_date"]
 ENROLMENT_KEYS = ["student_no", "birth_date"]
@@ -27,10 +27,13 @@ def upsert_version(
     deliveries: DataFrame,
     keys: list[str],
     seq_col: str,
-    version: int,
+    version: int | None,
 ) -> DataFrame:
     """Merge ``deliveries`` into the newest version of the keyed table below
-    ``version`` and commit the result as ``version``; returns that version."""
+    ``version`` and commit the result as ``version``, by default the next one; returns
+    that version."""
+    if version is None:
+        version = max(committed_epochs(spark, table_dir), default=0) + 1
     current = read_latest(spark, table_dir, schema, before=version)
     merged = merge_latest(current, deliveries.select(*[f.name for f in schema.fields], seq_col), keys, seq_col)
     write_epoch_once(merged, table_dir, version)
@@ -38,7 +41,7 @@ def upsert_version(
 
 
 def salary_history_upsert(
-    spark: SparkSession, deliveries: DataFrame, seq_col: str, table_dir: str | None = None, version: int = 1
+    spark: SparkSession, deliveries: DataFrame, seq_col: str, table_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Merge salary deliveries so each (emp_no, from_date) holds one amount: the latest
     delivered salary and to_date for the key."""
@@ -47,7 +50,7 @@ def salary_history_upsert(
 
 
 def student_enrolment_upsert(
-    spark: SparkSession, deliveries: DataFrame, seq_col: str, table_dir: str | None = None, version: int = 1
+    spark: SparkSession, deliveries: DataFrame, seq_col: str, table_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Merge student deliveries keyed by (student_no, birth_date): the latest delivery of
     a key replaces the stored row, a new key is inserted."""

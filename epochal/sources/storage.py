@@ -19,6 +19,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,6 +86,17 @@ def write_parquet_once(df, path: str, partition_by: list[str] | None = None) ->
     return True
 
 
+def content_id(df: DataFrame) -> str:
+    """A name for the rows of ``df``: equal for the same rows in any order, else different.
+
+    Tables that grow by whole inputs store each under this name: the same input is then
+    stored once however often a job is run, and another input is never taken for it.
+    """
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    n, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return f"{n}-{int(total) % (1 << 64):016x}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint directory, computing it once.
 

@@ -30,11 +30,12 @@ from epochal.functions.temporal import DateLike, is_current
 from epochal.functions.text import dept_key
 from epochal.operators.snapshot import current_memberships
 from epochal.sources.schemas import DEPT_EMP, SALARIES, STUDENTS
+from epochal.sources.storage import write_parquet_once
 from epochal.streaming.sinks import log_and_compact, read_log, read_merged, write_epoch_once
 
 # Files taken per micro-batch by default; bounds the batch size whatever the backlog.
 # Each job takes ``max_files`` to size batches for its cluster.
-MAX_FILES_PER_TRIGGER = 1
+MAX_FILES_PER_TRIGGER = 1000
 
 # Epochs between compactions of a keyed result table.
 COMPACT_EVERY = 8
@@ -107,7 +108,9 @@ def salary_stream_current_avg_by_dept(
     once and cached for the run) and summed per department in the state store. Each epoch logs the changed department totals; the
     result is the exact mean of each department's latest totals.
     """
-    day = fixed_as_of(spark, as_of)
+    first_day = spark.createDataFrame([(fixed_as_of(spark, as_of),)], "day date")
+    write_parquet_once(first_day, f"{out_dir}/as_of")  # a restart on another day keeps the first date
+    day = spark.read.parquet(f"{out_dir}/as_of").first()["day"]
     spells = current_memberships(dept_emp, day).select("emp_no", "dept_no").persist(StorageLevel.MEMORY_AND_DISK)
     pay = parquet_stream(spark, salary_source, SALARIES, max_files).filter(is_current(day)).select("emp_no", "salary")
     totals = pay.join(spells, "emp_no", "inner").groupBy("dept_no").agg(

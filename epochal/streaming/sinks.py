@@ -33,8 +33,15 @@ def epoch_path(root: str, epoch: int) -> str:
 
 
 def write_epoch_once(df: DataFrame, root: str, epoch: int) -> bool:
-    """Commit ``df`` as the output of ``epoch``; a no-op when already committed."""
-    return write_parquet_once(df, epoch_path(root, epoch))
+    """Commit ``df`` as the output of ``epoch``, once.
+
+    When the output exists ``df`` is still computed: a replayed micro-batch has to bring
+    its state up to date, or the stream cannot go on.
+    """
+    wrote = write_parquet_once(df, epoch_path(root, epoch))
+    if not wrote:
+        df.write.format("noop").mode("overwrite").save()
+    return wrote
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:

@@ -110,7 +110,7 @@ def test_latest_salary_compaction_keeps_the_table(spark, data_root, scratch, mon
     salaries = read_table(spark, f"{data_root}/odd", "salaries")
     landing = f"{scratch}/landing"
     land_in_parts(salaries, landing, 5)
-    got = jobs.latest_salary_per_employee(spark, landing, f"{scratch}/table", f"{scratch}/ckpt")
+    got = jobs.latest_salary_per_employee(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", max_files=1)
     assert committed_epochs(spark, f"{scratch}/table/base") == [1, 3]
     usable = salaries.filter(F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date")))
     newest = usable.groupBy("emp_no").agg(F.max("from_date").alias("from_date"))
