@@ -20,7 +20,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -193,12 +192,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
             sequences += int(found[:, 3].max()) + 1
 
         for batch in batches:
-            texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
-            for number, text in zip(batch.column("doc_id"), texts, strict=True):
+            for number, found in zip(batch.column("doc_id"), encoder.encode(batch.column("text")), strict=True):
                 if size >= LOAD_TOKENS:
                     yield from load()
                     numbers, ids, size = [], [], 0
-                (found,) = encoder.encode([text.as_py()])
                 numbers.append(number.as_py())
                 ids.append(np.concatenate((found, end)))
                 size += len(found) + 1
