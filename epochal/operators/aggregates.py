@@ -3,9 +3,9 @@
 Scale notes. Every grouping here has few, very large groups (a department, a year), so
 nothing is windowed over raw rows: rows are first reduced with partial (map-side)
 aggregation to one row per group and task, and any window runs over those totals only.
-Salary history is paired with spells on emp_no alone; both sides are reduced to one row
-per (emp_no, year) and (emp_no, dept_no) with their multiplicities before the join, which
-keeps the join input small and exact (a pair count is the product of the two counts).
+Salary history is paired with spells on emp_no alone. Spells are reduced to one row per
+(emp_no, dept_no) with their number; salaries are shuffled once, for the join, since few
+people have two pay periods starting in one year.
 """
 
 from __future__ import annotations
@@ -74,13 +74,6 @@ def _spell_counts(dept_emp: DataFrame) -> DataFrame:
     )
 
 
-def _pay_by_person_year(salaries: DataFrame) -> DataFrame:
-    """Salary sum and row count per (emp_no, start year): emp_no, salary_year, total, n."""
-    return salaries.groupBy("emp_no", salary_year().alias("salary_year")).agg(
-        F.sum("salary").alias("total"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def dept_year_totals(dept_emp: DataFrame, salaries: DataFrame, keep_unpaid: bool) -> DataFrame:
     """Sum and count of salary over spell x salary pairs per (dept_no, salary_year).
 
@@ -89,10 +82,10 @@ def dept_year_totals(dept_emp: DataFrame, salaries: DataFrame, keep_unpaid: bool
     forms one pair with a null year and null salary (total null, n 0).
     """
     spells = _spell_counts(dept_emp)
-    pay = _pay_by_person_year(salaries)
+    pay = salaries.select("emp_no", salary_year().alias("salary_year"), "salary", F.lit(1).alias("n"))
     joined = spells.join(pay, "emp_no", "left" if keep_unpaid else "inner")
     return joined.groupBy("dept_no", "salary_year").agg(
-        F.sum(F.col("total") * F.col("spells")).alias("total"),
+        F.sum(F.col("salary") * F.col("spells")).alias("total"),
         F.coalesce(F.sum(F.col("n") * F.col("spells")), F.lit(0)).alias("n"),
     )
 

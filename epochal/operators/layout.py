@@ -130,7 +130,7 @@ def cluster_bucket(value: Column, buckets: int = CLUSTER_BUCKETS) -> Column:
 
 
 def write_clustered(
-    df: DataFrame, column: str, path: str, buckets: int = CLUSTER_BUCKETS, files: int | None = None
+    df: DataFrame, column: str, path: str, buckets: int = CLUSTER_BUCKETS
 ) -> None:
     """Write ``df`` so that an equality lookup on ``column`` opens one directory.
 
@@ -139,12 +139,12 @@ def write_clustered(
     time and Parquet min/max statistics skip the row groups that cannot hold the value.
     The write is range-partitioned on (bucket, column, row hash): each task covers a
     contiguous range of buckets, so files stay few and sized, and the row hash lets a
-    value carried by a third of all rows spread over several tasks.
+    value carried by a third of all rows spread over several tasks. Adaptive execution
+    sizes the tasks by the data.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
     keyed = df.withColumn(BUCKET_COL, cluster_bucket(F.col(column), buckets))
     laid_out = keyed.repartitionByRange(
-        n, F.col(BUCKET_COL), F.col(column), F.xxhash64(*[F.col(c) for c in df.columns])
+        F.col(BUCKET_COL), F.col(column), F.xxhash64(*[F.col(c) for c in df.columns])
     ).sortWithinPartitions(BUCKET_COL, column)
     write_parquet_once(laid_out, path, [BUCKET_COL])
 

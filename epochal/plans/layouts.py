@@ -2,8 +2,8 @@
 
 Students are written range-partitioned by birth year into seven named partitions, so a
 read of one partition or one birth year opens one directory. Teachers are written
-clustered on phone_no, so an equality lookup opens only the files whose value range can
-hold the number. Each job takes the folder it writes to; without one, it uses a fresh
+clustered on phone_no and students on their e-mail, so an equality lookup opens only the
+files whose value range can hold the value. Each job takes the folder it writes to; without one, it uses a fresh
 folder under the session's checkpoint directory.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epochal.operators.layout import (
     BIRTH_YEAR_RANGES,
@@ -107,3 +109,26 @@ def teacher_by_phone(
     """
     path = layout_dir or write_teachers_by_phone(spark, tables_dir)
     return lookup_equal(spark, path, TEACHERS, "phone_no", int(phone))
+
+
+ADDRESS = "address"
+
+
+def write_students_by_email(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Write students clustered on the trimmed, lower-cased e-mail; returns the table folder."""
+    path = out_dir or fresh_dir(spark, "students_by_email")
+    students = read_table(spark, tables_dir, "students")
+    write_clustered(students.withColumn(ADDRESS, F.lower(F.trim("email"))), ADDRESS, path)
+    return path
+
+
+def student_by_email(spark: SparkSession, tables_dir: str, email: str, layout_dir: str | None = None) -> DataFrame:
+    """Students rows with this e-mail, whatever its case and outer spaces; an empty one matches none.
+
+    ``layout_dir`` is a table written by ``write_students_by_email``; without one, the
+    layout is first written from ``tables_dir``.
+    """
+    path = layout_dir or write_students_by_email(spark, tables_dir)
+    schema = T.StructType([*STUDENTS.fields, T.StructField(ADDRESS, T.StringType())])
+    address = F.lower(F.trim(F.lit(email)))
+    return lookup_equal(spark, path, schema, ADDRESS, F.nullif(address, F.lit(""))).drop(ADDRESS)

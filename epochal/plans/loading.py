@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from epochal.operators import integrity
 from epochal.operators.layout import write_clustered, write_range_partitioned
-from epochal.plans.school import foreign_key_report, teacher_key_report
+from epochal.plans.school import foreign_key_report, students_per_teacher, teacher_key_report
 from epochal.sources.schemas import (
     HR_TABLES,
     SCHEMAS,
@@ -28,7 +28,7 @@ from epochal.sources.schemas import (
     TableSpec,
 )
 from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
-from epochal.sources.tables import read_declared, table_path
+from epochal.sources.tables import read_declared, read_table, table_path
 
 
 def _rule_failures(spec: TableSpec) -> F.Column:
@@ -48,74 +48,55 @@ def _rule_failures(spec: TableSpec) -> F.Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-STATUS = "status"
-LOADED = "loaded"
-QUARANTINED = "quarantined"
 RULES = T.ArrayType(
     T.StructType([T.StructField("column_name", T.StringType()), T.StructField("rule", T.StringType())])
 )
 BROKEN = T.ArrayType(T.StringType())
-LOAD = "load"
 
 
-def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str) -> None:
-    """Write every row once to ``out_dir/name``, in ``status=loaded`` when it breaks no
-    rule and in ``status=quarantined``, with the rules it breaks, otherwise.
+def _quarantine(out_dir: str, name: str) -> str:
+    return table_path(f"{out_dir}/quarantine", name)
 
-    One scan of the raw input feeds both directories, and no row is shuffled: each task
-    writes its clean and its quarantined rows side by side. The write is skipped when
-    already committed for the same input; another input is added to the table.
-    """
-    tagged = raw.withColumn("rules", failures).withColumn(
-        STATUS, F.when(F.size("rules") == 0, F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
-    )
-    write_parquet_once(tagged, f"{out_dir}/{name}/{LOAD}={content_id(raw)}", [STATUS])
-
-
-def _stored(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType) -> DataFrame:
-    full = T.StructType(
-        list(schema.fields) + [T.StructField("rules", rules), T.StructField(LOAD, T.StringType()), T.StructField(STATUS, T.StringType())]
-    )
-    return read_declared(spark, f"{out_dir}/{name}", full)
 
+def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str, load: str | None = None) -> None:
+    """Add the rows that break no rule to the table, the others with their rules to its quarantine.
 
-def read_loaded(
-    spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType = RULES
-) -> DataFrame:
-    """The loaded rows of table ``name``; only the ``status=loaded`` directory is read."""
-    rows = _stored(spark, out_dir, name, schema, rules)
-    return rows.filter(F.col(STATUS) == LOADED).select(*[f.name for f in schema.fields])
+    Both are stored under the name of the load, by default one made from the rows. A load that is
+    already stored is skipped; any other is added. No row is shuffled.
+    """
+    part = f"load={load or content_id(raw)}"
+    tagged = raw.withColumn("rules", failures)
+    write_parquet_once(tagged.filter(F.size("rules") > 0), f"{_quarantine(out_dir, name)}/{part}")
+    write_parquet_once(tagged.filter(F.size("rules") == 0).drop("rules"), f"{table_path(out_dir, name)}/{part}")
 
 
 def read_quarantined(
     spark: SparkSession, out_dir: str, name: str, schema: T.StructType, rules: T.DataType = RULES
 ) -> DataFrame:
     """The quarantined rows of table ``name`` with the rules each breaks."""
-    rows = _stored(spark, out_dir, name, schema, rules)
-    return rows.filter(F.col(STATUS) == QUARANTINED).select(*[f.name for f in schema.fields], "rules")
+    full = T.StructType([*schema.fields, T.StructField("rules", rules)])
+    return read_declared(spark, _quarantine(out_dir, name), full)
 
 
 def _report(spark: SparkSession, out_dir: str, names: tuple[str, ...], rules: T.DataType) -> DataFrame:
-    """Rows per load status of each table, read from the written files."""
+    """Rows of each table and of its quarantine, counted in the written files."""
     parts = [
-        _stored(spark, out_dir, n, SCHEMAS[n], rules)
-        .groupBy(F.col(STATUS))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.coalesce(F.sum(F.when(F.col(STATUS) == LOADED, F.col("n"))), F.lit(0)).alias("rows_written"),
-            F.coalesce(F.sum(F.when(F.col(STATUS) == QUARANTINED, F.col("n"))), F.lit(0)).alias("rows_quarantined"),
-        )
-        .select(F.lit(n).alias("table_name"), "rows_written", "rows_quarantined")
+        rows.select(F.lit(n).alias("table_name"), F.lit(k).alias("k"))
         for n in names
+        for k, rows in enumerate((read_table(spark, out_dir, n), read_quarantined(spark, out_dir, n, SCHEMAS[n], rules)))
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("table_name")
+        .agg(F.count_if(F.col("k") == 0).alias("rows_written"), F.count_if(F.col("k") == 1).alias("rows_quarantined"))
+    )
 
 
 def load_school_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create and load teachers, courses and students from raw files in ``raw_dir``.
 
-    Rows breaking a column rule go to the quarantine; keys and references are not
-    enforced here. Returns table_name, rows_written, rows_quarantined.
+    The tables form a dataset folder that every query can read. Rows breaking a column rule go to
+    the folder ``quarantine`` inside it; keys and references are not enforced here. Returns table_name, rows_written, rows_quarantined.
     """
     out = out_dir or fresh_dir(spark, "school")
     for name in SCHOOL_TABLES:
@@ -144,6 +125,36 @@ SELECT table_name, ok AS rows_written, n - ok AS rows_quarantined FROM t
 """
 
 
+def load_student_deliveries(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the school tables, add each later delivery of students, and count students per teacher.
+
+    Each delivery is a load of its own, in ascending order of its number, and is stored once however
+    often the job runs. The counts come from the stored tables: teacher_no, teacher_name, count.
+    """
+    out = out_dir or fresh_dir(spark, "school")
+    load_school_tables(spark, raw_dir, out)
+    deliveries = read_table(spark, raw_dir, "student_deliveries")
+    failures = _rule_failures(STUDENTS_SPEC)
+    for (number,) in deliveries.select("delivery_no").distinct().orderBy("delivery_no").toLocalIterator():
+        rows = deliveries.filter(F.col("delivery_no") == number).drop("delivery_no")
+        _split_and_write(rows, failures, out, "students", f"delivery-{number}")
+    return students_per_teacher(spark, out)
+
+
+LOAD_STUDENT_DELIVERIES_SQL = """
+WITH s AS (
+  SELECT * FROM students UNION ALL SELECT * EXCLUDE (delivery_no) FROM student_deliveries
+), c AS (
+  SELECT teacher_no, COUNT(*) AS count FROM s
+  WHERE student_no IS NOT NULL AND course_no IS NOT NULL AND student_name IS NOT NULL
+    AND length(student_name) <= 255 AND (email IS NULL OR length(email) <= 65)
+  GROUP BY teacher_no
+)
+SELECT t.teacher_no, t.teacher_name, c.count FROM teachers t JOIN c ON c.teacher_no = t.teacher_no
+WHERE length(t.teacher_name) <= 255 AND t.phone_no IS NOT NULL
+"""
+
+
 def build_school_database(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end school job: load with quarantine, audit the written tables, and lay
     them out for pruned reads.
@@ -155,9 +166,9 @@ def build_school_database(spark: SparkSession, raw_dir: str, out_dir: str | None
     out = out_dir or fresh_dir(spark, "school_build")
     tables = f"{out}/tables"
     load_school_tables(spark, raw_dir, tables)
-    teachers = read_loaded(spark, tables, "teachers", SCHEMAS["teachers"])
-    courses = read_loaded(spark, tables, "courses", SCHEMAS["courses"])
-    students = read_loaded(spark, tables, "students", SCHEMAS["students"])
+    teachers = read_table(spark, tables, "teachers")
+    courses = read_table(spark, tables, "courses")
+    students = read_table(spark, tables, "students")
     checks = {
         "student_column_rule_violations": integrity.column_rule_violations(students, STUDENTS_SPEC),
         "teacher_column_rule_violations": integrity.column_rule_violations(teachers, SCHOOL_SPECS["teachers"]),

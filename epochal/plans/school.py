@@ -160,32 +160,15 @@ def foreign_key_report(students: DataFrame, teachers: DataFrame, courses: DataFr
     """Student rows whose teacher or course reference resolves to no parent row, one
     row per broken reference: student_no, teacher_no, course_no, fk.
 
-    Students are scanned once: each row is left-joined to the distinct parent keys,
-    which flags the references that found a parent, and the broken ones are exploded
-    into rows. A null teacher_no is never an orphan. Joins on a hot teacher or course
-    are split by adaptive execution.
+    A null teacher_no is never an orphan. The parents are joined as stored: with a
+    ``distinct`` before the join, adaptive execution could not split a hot teacher.
     """
-    known_teachers = (
-        teachers.select("teacher_no").filter(F.col("teacher_no").isNotNull()).distinct()
-        .withColumn("_teacher_known", F.lit(True))
+    rows = students.select("student_no", "teacher_no", "course_no")
+    no_teacher = rows.filter(F.col("teacher_no").isNotNull()).join(teachers.select("teacher_no"), "teacher_no", "left_anti")
+    no_course = rows.join(courses.select("course_no"), "course_no", "left_anti")
+    return no_teacher.withColumn("fk", F.lit("teacher_no")).unionByName(no_course.withColumn("fk", F.lit("course_no"))).select(
+        "student_no", "teacher_no", "course_no", "fk"
     )
-    known_courses = (
-        courses.select("course_no").filter(F.col("course_no").isNotNull()).distinct()
-        .withColumn("_course_known", F.lit(True))
-    )
-    flagged = (
-        students.select("student_no", "teacher_no", "course_no")
-        .join(known_teachers, "teacher_no", "left")
-        .join(known_courses, "course_no", "left")
-    )
-    broken = F.filter(
-        F.array(
-            F.when(F.col("teacher_no").isNotNull() & F.col("_teacher_known").isNull(), F.lit("teacher_no")),
-            F.when(F.col("_course_known").isNull(), F.lit("course_no")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return flagged.select("student_no", "teacher_no", "course_no", F.explode(broken).alias("fk"))
 
 
 STUDENT_FOREIGN_KEY_ORPHANS_SQL = """

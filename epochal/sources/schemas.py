@@ -68,6 +68,9 @@ STUDENTS = T.StructType(
     ]
 )
 
+SALARY_LOG = T.StructType([T.StructField("load_seq", T.LongType()), *SALARIES.fields])
+STUDENT_DELIVERIES = T.StructType([T.StructField("delivery_no", T.LongType()), *STUDENTS.fields])
+
 SCHEMAS: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "salaries": SALARIES,
@@ -76,6 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "teachers": TEACHERS,
     "courses": COURSES,
     "students": STUDENTS,
+    "salary_log": SALARY_LOG,
+    "student_deliveries": STUDENT_DELIVERIES,
 }
 
 HR_TABLES = ("employees", "salaries", "dept_emp", "dept_manager")

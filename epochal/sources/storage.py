@@ -74,7 +74,8 @@ def write_parquet_once(df, path: str, partition_by: list[str] | None = None) ->
     if exists(spark, path):
         raise RuntimeError(f"{path} holds an incomplete table; move it aside before writing there")
     parent, name = path.rstrip("/").rsplit("/", 1)
-    attempt = f"{parent}/_attempt-{name}-{uuid.uuid4().hex[:12]}"
+    # Spark reads hidden folders whose names hold "=", taking them for partitions.
+    attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -75,3 +75,42 @@ def test_conflicting_numbers_are_refused(spark):
     keys = spark.createDataFrame([(1,)], "k long")
     with pytest.raises(ValueError, match="1 is mapped to"):
         cascade_update(keys, keys, "k", spark.createDataFrame([(1, 2), (1, 3)], "old_key long, new_key long"))
+
+
+def test_queries_read_the_loaded_tables(spark, data_root, scratch):
+    loading.load_school_tables(spark, f"{data_root}/odd", f"{scratch}/loaded")
+    n = school.read_students_sorted(spark, f"{scratch}/loaded").filter("course_no is not null").count()
+    report = loading.load_school_tables(spark, f"{data_root}/odd", f"{scratch}/loaded")
+    assert n == report.filter("table_name = 'students'").first().rows_written
+    assert school.students_per_teacher(spark, f"{scratch}/loaded").count() > 0
+
+
+def test_deliveries_are_stored_once(spark, data_root, scratch):
+    runs = [loading.load_student_deliveries(spark, f"{data_root}/sf0.001", f"{scratch}/late").collect() for _ in "12"]
+    assert sorted(runs[0]) == sorted(runs[1])
+
+
+def test_hot_teacher_is_split_in_the_reference_check(spark, scratch):
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    students = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id as student_no", "if(id % 3 = 0, 1, id % 5000) as teacher_no", "id % 5000 as course_no"
+    )
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        found = school.foreign_key_report(
+            students, spark.range(1, 5000).toDF("teacher_no"), spark.range(5000).toDF("course_no")
+        )
+        assert found.count() == 200_000 // 5000 - len([i for i in range(0, 200_000, 5000) if i % 3 == 0])
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -62,7 +62,8 @@ def test_load_rerun_does_not_load_twice(spark, data_root, scratch):
     assert quarantined.count() == written["students"][1]
     rules = quarantined.select(F.explode("rules").alias("r"))
     assert {r.r.rule for r in rules.collect()} <= {"not_null", "max_length"}
-    loaded = loading.read_loaded(spark, out, "students", STUDENTS)
+    loaded = read_table(spark, out, "students")
+    assert loaded.count() == written["students"][0]
     assert [m["numPartitions"] for m in scan_metrics(loaded)] == [1]
 
 
