@@ -6,10 +6,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epochal.llm import chat, language_model, mixing, neighbours, packing, quality, queries, token_counts
+from epochal.llm import chat, language_model, mixing, neighbours, packing, quality, queries, token_counts, tokens
 
 
 def test_quality_on_held_out_labels(spark, data_root):
@@ -182,3 +183,12 @@ def test_neighbours_of_few_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest_neighbours(df, "vec_id = 0", 20).orderBy("rank").collect()] == [(0, 1, 2, 3.0), (0, 2, 1, 2.0)]
     assert neighbours.nearest_neighbours(df.limit(0), "vec_id = 0", 20).collect() == []
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    # Made-up text: words with marks, apostrophes, other scripts and control characters.
+    texts = ["", None, " \n ", "a,b c's don't.' x''s y 5%. Q.&&&", "ß, ΣΑΣ. e\u0301, ’s it’s.", "a\x00b \x1c (q)!", "w" * 5000 + "."]
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+            assert ids.tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
