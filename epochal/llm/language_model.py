@@ -5,8 +5,8 @@ carries a few bytes per distinct n-gram and task. A bucket's counts are then sum
 
 The filter holds no n-grams and no numbers. An n-gram seen c times is put in with the marks 1 to
 log2(c) + 1; asking for the marks one after another until one is missing gives the count within a
-factor of two. Its size has a fixed limit: where a corpus has more n-grams than fit, the smallest
-counts stay out, so it can always be broadcast. The probability of a word after another mixes
+factor of two. It grows with the corpus and holds every word and word pair. It is broadcast in ranges
+of buckets, each of limited size, of which a task holds one at a time. The probability of a word after another mixes
 their pair's count with the word's own, the more so the rarer the first word is.
 
 Exact word counts, needed beside the model, are broadcast for at most ``FREQUENT`` words. The other
@@ -16,6 +16,7 @@ words of each document are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil, log2
 
 import numpy as np
@@ -26,12 +27,12 @@ from pyspark.sql import functions as F
 from epochal.llm.scratch import Scratch
 from epochal.llm.words import Words, mix64, text_chunks
 
-#: Most bits of the filter: 32 MB.
+#: Most bits of the filter that are broadcast, and held by a task, at once: 32 MB.
 FILTER_BITS = 1 << 28
 BITS_PER_MARK = 10
 PROBES = 4
-#: Word pairs seen less often are not counted.
-LEAST_COUNT = 2
+#: Texts are scored in groups of so many chunks, for each of which all ranges are read.
+GROUP_CHUNKS = 32
 FREQUENT = 1 << 20
 #: The weight, in observations, of a word's own frequency beside its pair's.
 TRUST = 2000.0
@@ -134,11 +135,10 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """The counts of one bucket: all words, and the pairs that occur ``LEAST_COUNT`` times."""
+    """The counts of one bucket: all words and all pairs."""
     word, at = np.unique(_joined(table.column("words"), "<u8"), return_inverse=True)
     count = np.bincount(at, _joined(table.column("counts"), "<u4"), len(word)).astype("<i8")
     pair, times = np.unique(_joined(table.column("pairs"), "<u4"), return_counts=True)
-    pair, times = pair[times >= LEAST_COUNT], times[times >= LEAST_COUNT]
     sizes = np.floor(4 * np.log2(count)).astype(np.int64)
     row = {
         "bucket": table.column("bucket")[0].as_py(),
@@ -163,7 +163,7 @@ _COUNTED_ARROW = pa.schema(
 )
 
 
-def _segments(segment_bits: int, least: int):
+def _segments(segment_bits: int):
     """Each bucket's segment of the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +172,7 @@ def _segments(segment_bits: int, least: int):
             for row in batch.to_pylist():
                 part = Filter(segment_bits, 0)
                 for keys, kind, counts in ((row["words"], "<u8", row["counts"]), (row["pairs"], "<u4", row["times"])):
-                    count = np.frombuffer(counts, "<i8")
-                    part.add((np.frombuffer(keys, kind).astype(np.uint64) & np.uint64(0xFFFFFFFF))[count >= least], count[count >= least])
+                    part.add(np.frombuffer(keys, kind).astype(np.uint64) & np.uint64(0xFFFFFFFF), np.frombuffer(counts, "<i8"))
                 out.append(part.data.tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("bucket"), pa.array(out, pa.binary())], ["bucket", "segment"])
 
@@ -196,31 +195,49 @@ def _words_with(frequent: bool, least: int, packed: bool):
     return run
 
 
-def _score(shared, n_tokens: int, n_words: int, bucket_bits: int, segment_bits: int):
+def _estimates(ranges: list, width: int, segment_bits: int, keys: np.ndarray) -> np.ndarray:
+    """The estimated counts of ``keys``; each broadcast range covers ``width`` buckets."""
+    out = np.zeros(len(keys))
+    part = (keys >> np.uint64(32)).astype(np.int64) // width
+    order = np.argsort(part, kind="stable")
+    bounds = np.searchsorted(part[order], np.arange(len(ranges) + 1))
+    for k, shared in enumerate(ranges):
+        own = order[bounds[k] : bounds[k + 1]]
+        if len(own):
+            out[own] = Filter(segment_bits, 0, shared.value).count(keys[own] - np.uint64(k * width << 32))
+        if len(ranges) > 1:
+            shared.__dict__.pop("_value", None)  # the next use reads it from disk again
+    return out
+
+
+def _score(ranges: list, width: int, frequent, n_tokens: int, n_words: int, bucket_bits: int, segment_bits: int):
     """Model score of every text, and what the frequent words give to its base score."""
 
+    def scored(found, bounds, distinct, at, own, both, known, known_counts) -> tuple[np.ndarray, ...]:
+        place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+        exact = np.where(known[place] == distinct, known_counts[place], 0) if len(known) else np.zeros(len(distinct), np.int64)
+        alone = (own + 1) / (n_tokens + n_words + 1)
+        chance, before = alone[at], own[at[:-1]]
+        both = np.minimum(both, before)
+        follows = np.ones(len(found), bool)
+        follows[bounds[:-1]] = False
+        mixed = (both + TRUST * chance[1:]) / (before + TRUST)
+        chance[1:] = np.where(follows[1:], mixed, chance[1:])
+        exact = exact[at]
+        sums = [np.add.reduceat(v, bounds[:-1]) for v in (np.log10(chance), np.log10(exact + 1.0), (exact > 0).astype(np.int64))]
+        rare = np.flatnonzero(exact == 0)
+        return (np.diff(bounds), *sums, found[rare].view(np.int64), np.diff(np.searchsorted(rare, bounds)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, known, known_counts = shared.value
-        marks = Filter(segment_bits, bucket_bits, data)
+        known, known_counts = frequent.value
         for batch in batches:
-            parts = []
-            for words in text_chunks(batch.column("text")):
-                found, bounds = tokens(words)
-                distinct, at = np.unique(found, return_inverse=True)
-                own = marks.count(filter_keys(distinct, bucket_bits))
-                place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
-                exact = np.where(known[place] == distinct, known_counts[place], 0) if len(known) else np.zeros(len(distinct), np.int64)
-                alone = (own + 1) / (n_tokens + n_words + 1)
-                chance, before = alone[at], own[at[:-1]]
-                both = np.minimum(marks.count(filter_keys(pairs(found), bucket_bits)), before)
-                follows = np.ones(len(found), bool)
-                follows[bounds[:-1]] = False
-                mixed = (both + TRUST * chance[1:]) / (before + TRUST)
-                chance[1:] = np.where(follows[1:], mixed, chance[1:])
-                exact = exact[at]
-                sums = [np.add.reduceat(v, bounds[:-1]) for v in (np.log10(chance), np.log10(exact + 1.0), (exact > 0).astype(np.int64))]
-                rare = np.flatnonzero(exact == 0)
-                parts.append((np.diff(bounds), *sums, found[rare].view(np.int64), np.diff(np.searchsorted(rare, bounds))))
+            parts, chunks = [], text_chunks(batch.column("text"))
+            while group := [tokens(words) for words in islice(chunks, GROUP_CHUNKS)]:
+                distinct_words = [np.unique(found, return_inverse=True) for found, _ in group]
+                asked = [hashes for (found, _), (distinct, _) in zip(group, distinct_words, strict=True) for hashes in (distinct, pairs(found))]
+                counts = _estimates(ranges, width, segment_bits, filter_keys(np.concatenate(asked), bucket_bits))
+                counts = iter(np.split(counts, np.cumsum([len(hashes) for hashes in asked])[:-1]))
+                parts += [scored(*texts, *words, next(counts), next(counts), known, known_counts) for texts, words in zip(group, distinct_words, strict=True)]
             if parts:
                 n, score, logs, n_known, rare, n_rare = (np.concatenate(c) for c in zip(*parts, strict=True))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)), pa.array(rare))
@@ -253,24 +270,29 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     n_tokens, n_words, *rest = (x or 0 for x in facts)
     levels, sizes = np.array(rest[:64]), np.array(rest[64:])
 
-    marks = np.cumsum((levels * np.arange(64))[::-1])[::-1]
-    level = next(k for k in range(1, 64) if marks[k] * BITS_PER_MARK <= FILTER_BITS)
-    segment_bits = max(64, ceil(int(marks[level]) * BITS_PER_MARK / (1 << bucket_bits) / 8) * 8)
+    n_marks = int((levels * np.arange(64)).sum())
+    segment_bits = max(64, ceil(n_marks * BITS_PER_MARK / (1 << bucket_bits) / 8) * 8)
+    width = min(max(1, FILTER_BITS // segment_bits), 1 << bucket_bits)
     more = np.cumsum(sizes[::-1])[::-1]
     frequent = ceil(2 ** (next((k for k in range(256) if more[k] <= FREQUENT), 255) / 4))
 
-    segments = counted.mapInArrow(_segments(segment_bits, 1 << (level - 1)), "bucket long, segment binary").toArrow()
-    data = np.zeros((1 << bucket_bits, segment_bits // 8), np.uint8)
-    for bucket, segment in zip(segments.column(0).to_pylist(), segments.column(1), strict=True):
-        data[bucket] = np.frombuffer(segment.as_py(), np.uint8)
+    segments = counted.mapInArrow(_segments(segment_bits), "bucket long, segment binary")
+    segments = scratch.save(segments.orderBy("bucket"), "segments")  # in order, so that a range is in few files
+    ranges = []
+    for low in range(0, 1 << bucket_bits, width):
+        part = segments.filter((F.col("bucket") >= low) & (F.col("bucket") < low + width)).toArrow()
+        data = np.zeros((min(width, (1 << bucket_bits) - low), segment_bits // 8), np.uint8)
+        for bucket, segment in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+            data[bucket - low] = np.frombuffer(segment.as_py(), np.uint8)
+        ranges.append(spark.sparkContext.broadcast(data.ravel()))
     known = counted.select("words", "counts").mapInArrow(_words_with(True, frequent, True), "word binary, count binary").toArrow()
     word, count = _joined(known.column(0), "<u8"), _joined(known.column(1), "<i8")
     order = np.argsort(word)
-    shared = spark.sparkContext.broadcast((data.ravel(), word[order], count[order]))
+    shared = spark.sparkContext.broadcast((word[order], count[order]))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     scored = rows.mapInArrow(
-        _score(shared, n_tokens, n_words, bucket_bits, segment_bits),
+        _score(ranges, width, shared, n_tokens, n_words, bucket_bits, segment_bits),
         "row long, doc_id long, n_tokens long, n_known long, logs double, score double, rare array<long>",
     )
     scored = scratch.save(scored, "scored")

@@ -148,6 +148,14 @@ def test_language_model_counts(odd_docs, odd_rows, monkeypatch, frequent):
     assert {r.train_tokens for r in rows} == {total} and all(np.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_language_model_keeps_all_counts(odd_docs, monkeypatch):
+    """Scores do not depend on how much of the filter is held at once."""
+    scores = lambda: sorted(r.score for r in language_model.score_documents(odd_docs, F.lit(True)).collect())
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BITS", 1 << 16)
+    assert scores() == whole
+
+
 def test_language_model_beats_word_frequencies(spark, data_root):
     rows = [r for r in queries.document_likelihood(spark, f"{data_root}/sf0.01").collect() if r.held_out]
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
