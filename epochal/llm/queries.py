@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from epochal.llm import (
     chat,
     exact,
+    fertility,
     language_model,
     mixing,
     near,
     neighbours,
     packing,
     passages,
+    phrases,
     quality,
     token_counts,
+    whitening,
 )
 
 
@@ -102,3 +105,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.count_document_tokens(_table(spark, folder, "documents"))
+
+
+def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain counts of every document, and whether public tokenizers find it ordinary."""
+    return fertility.judge_fertility(_table(spark, folder, "documents")).drop("measures")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight directions of largest variance, scaled to variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), 8)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together best."""
+    return phrases.find_phrases(_table(spark, folder, "documents"))
