@@ -34,9 +34,9 @@ from epochal.llm.words import Words, mix64, text_chunks
 
 LONGEST = 4
 #: Words that a task adds up before it passes their edges on.
-LOAD_WORDS = 1 << 21
+LOAD_WORDS = 1 << 19
 #: Words for each hash bucket.
-BUCKET_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 19
 #: A node is heavy with one of so many words of the corpus.
 HEAVY = 1024
 
@@ -82,7 +82,7 @@ def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Counts of words, and (without a word) of nodes that carry much of a chunk."""
     for batch in batches:
         keys = batch.column("lang_key").to_numpy().view(np.uint64)
-        for words in text_chunks(_plain(batch.column("text")), 1 << 22):
+        for words in text_chunks(_plain(batch.column("text"))):
             found = edges(words, keys[words.first_row : words.first_row + words.n_rows])
             if not len(found):
                 continue
