@@ -18,6 +18,7 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,17 +74,18 @@ class Vocabulary:
             model = SentencePieceProcessor(model_file=path)
             self.single_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
             self._encode = lambda words: model.encode(words, num_threads=1)
-        self._known: dict[int, np.ndarray] = {}
+        self._known: dict[int, list[int]] = {}
 
     def encode(self, hashes: list[int], word: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words one after another, and how many each has."""
         if len(self._known) > REMEMBERED:
             self._known = {}
         new = [k for k, h in enumerate(hashes) if h not in self._known]
-        for k, ids in zip(new, self._encode([word[k].decode("utf-8", "replace") for k in new]) if new else [], strict=True):
-            self._known[hashes[k]] = np.array(ids, np.int32)
+        if new:
+            self._known.update(zip([hashes[k] for k in new], self._encode([word[k].decode("utf-8", "replace") for k in new]), strict=True))
         found = [self._known[h] for h in hashes]
-        return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
 
 
 @cache
@@ -194,7 +196,7 @@ def judge_fertility(docs: DataFrame, vocabularies: Sequence[str] | None = None)
         measured.withColumn("base_failed", failed).withColumn("place", F.coalesce("lang", "script")).withColumn("length", F.greatest(F.least(length, F.lit(10)), F.lit(3))),
         "measured",
     )
-    quarters = [F.percentile_approx(F.col("measures")[k], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000) for k in range(3 * len(paths))]
+    quarters = [F.percentile_approx(F.col("measures")[k], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000) for k in range(3 * len(paths))]
     bands = measured.filter("not base_failed").groupBy("place", "length").agg(F.count(F.lit(1)).alias("n"), F.array(*quarters).alias("quarters"))
     bands = bands.filter(F.col("n") >= LEAST_GROUP).drop("n")
     # Half of a normal distribution lies within 0.6745 standard deviations of its middle.
