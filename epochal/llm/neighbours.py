@@ -28,7 +28,7 @@ SAMPLE = 8192
 PART_ROWS = 1024
 MAX_PARTS = 256
 #: Share of the sample's true neighbours that visited parts must hold.
-RECALL = 0.97
+RECALL = 0.95
 #: Vectors, and queries, in one block.
 BLOCK_ROWS = 16_384
 
@@ -119,37 +119,55 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _routed(weights: np.ndarray, n: int):
+def _routed(weights: np.ndarray, n: int, sizes: np.ndarray | None = None, least: int = 0):
+    """Adds the n likeliest parts of every vector, and further ones until they hold ``least`` vectors."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                parts = route(_matrix(batch.column("vector")), weights, n).tolist()
+                ranked = route(_matrix(batch.column("vector")), weights, n if sizes is None else weights.shape[1])
+                parts = ranked.tolist()
+                if sizes is not None:
+                    enough = np.maximum((np.cumsum(sizes[ranked], axis=1) < least).sum(axis=1) + 1, n)
+                    parts = [p[:e] for p, e in zip(parts, enough.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.list_(pa.int64()))], [*batch.schema.names, "parts"])
 
     return run
 
 
+def nearest_of(q: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row in ``q``, id and product of the k rows of ``x`` nearest to each row of ``q``, ties by smaller id."""
+    rough = q @ x.T
+    k = min(k, len(x))
+    # A product's last digits depend on its place in the matrix: take all that come close to the
+    # k-th, then order them by products summed in one fixed way.
+    edge = np.partition(rough, len(x) - k, axis=1)[:, len(x) - k]
+    near = 1e-12 * (1 + np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max())
+    row, at = np.nonzero(rough >= (edge - near)[:, None])
+    score = np.concatenate([(x[at[a : a + 65_536]] * q[row[a : a + 65_536]]).sum(axis=1) for a in range(0, len(at), 65_536)])
+    order = np.lexsort((ids[at], -score, row))
+    row = row[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], ids[at[order][first]], score[order][first]
+
+
+_FOUND = "first long, near array<struct<away:double,vec_id:bigint>>"
+
+
 def _best(k: int):
-    """The k nearest of a block for every query of a block."""
+    """The k nearest of a block for every query of a block, one row for each query."""
 
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         q, x = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
-        ids, keys = vectors.column("id").to_numpy(), queries.column("id").to_numpy()
-        out: list[list[np.ndarray]] = [[], [], []]
+        ids, keys, out = vectors.column("id").to_numpy(), queries.column("id").to_numpy(), []
+        kind = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
         for a in range(0, len(q) if len(x) else 0, 512):
             part = q[a : a + 512]
-            rough = part @ x.T
-            # A product's last digits depend on its place in the matrix: take some more, then
-            # order by products summed in one fixed way.
-            n = min(len(x), 2 * k)
-            at = np.argpartition(-rough, n - 1, axis=1)[:, :n]
-            score = np.stack([(x[c] * v).sum(axis=1) for c, v in zip(at, part, strict=True)])
-            order = np.lexsort((ids[at], -score), axis=1)[:, :k]
-            out[0].append(np.repeat(keys[a : a + 512], order.shape[1]))
-            out[1].append(ids[np.take_along_axis(at, order, axis=1)].ravel())
-            out[2].append(np.take_along_axis(score, order, axis=1).ravel())
-        join = [np.concatenate(o) if o else np.zeros(0) for o in out]
-        return pa.table({"first": join[0].astype(np.int64), "vec_id": join[1].astype(np.int64), "score": join[2]})
+            row, found, score = nearest_of(part, x, ids, k)
+            near = pa.StructArray.from_arrays([pa.array(-score), pa.array(found)], ["away", "vec_id"])
+            bounds = pa.array(np.searchsorted(row, np.arange(len(part) + 1)), pa.int32())
+            out.append(pa.table([pa.array(keys[a : a + 512]), pa.ListArray.from_arrays(bounds, near)], ["first", "near"]))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64()), pa.array([], kind)], ["first", "near"])
 
     return run
 
@@ -180,9 +198,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
     weights, visits = learn_parts(_matrix(sample.column("vector")), total, k) if total else (np.zeros((length + 1, 1)), 1)
 
     placed = scratch.save(kept.mapInArrow(_routed(weights, 1), "id long, vector array<double>, n int, parts array<long>").selectExpr("id", "vector", "parts[0] part"), "placed")
+    sizes = np.zeros(weights.shape[1], np.int64)
+    for part, n in placed.groupBy("part").count().collect():  # at most MAX_PARTS rows
+        sizes[part] = n
     asked = sound.filter("asked")
     firsts = asked.groupBy("vector").agg(F.min("id").alias("id"))
-    firsts = scratch.save(firsts.select("id", "vector").mapInArrow(_routed(weights, visits), "id long, vector array<double>, parts array<long>"), "queries")
+    firsts = scratch.save(firsts.select("id", "vector").mapInArrow(_routed(weights, visits, sizes, k + 1), "id long, vector array<double>, parts array<long>"), "queries")
     visiting = firsts.select("id", "vector", F.explode("parts").alias("part"))
     blocks = (
         placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
@@ -196,13 +217,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
         "id", "vector", "part", F.explode(F.expr("sequence(0L, v_blocks - 1)")).alias("v"), F.expr("pmod(xxhash64(id), q_blocks)").alias("q")
     )
     keys = ["part", "v", "q"]
-    found = q.groupBy(*keys).cogroup(v.groupBy(*keys)).applyInArrow(_best(k + 1), "first long, vec_id long, score double")
-    nearest = Window.partitionBy("first").orderBy(F.desc("score"), "vec_id")
-    found = scratch.save(found.withColumn("n", F.row_number().over(nearest)).filter(f"n <= {k + 1}").drop("n"), "found")
+    found = q.groupBy(*keys).cogroup(v.groupBy(*keys)).applyInArrow(_best(k + 1), _FOUND)
+    near = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k + 1)
+    found = scratch.save(found.groupBy("first").agg(near.alias("near")), "found")
     askers = asked.join(firsts.select("vector", F.col("id").alias("first")), "vector").select("first", F.col("id").alias("query_id"))
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        askers.join(found, "first").filter("query_id != vec_id")
-        .withColumn("rank", F.row_number().over(ranked)).filter(f"rank <= {k}")
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    others = F.expr(f"slice(filter(near, n -> n.vec_id != query_id), 1, {k})")
+    ranked = askers.join(found, "first").select("query_id", F.posexplode(others).alias("place", "near"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
