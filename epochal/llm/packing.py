@@ -28,8 +28,8 @@ from epochal.llm.tokens import text_encoder
 WINDOW = 4096
 UNITS = 64
 DEPTH = 4
-#: Tokens packed at a time in a task (32 MB); a longer document is packed alone.
-LOAD_TOKENS = 1 << 23
+#: Tokens packed at a time in a task (8 MB); a longer document is packed alone.
+LOAD_TOKENS = 1 << 21
 
 
 @cache

@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct words that a worker gathers before it forgets those not met since the last time.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Bytes of text whose words are looked up together; a longer text is encoded alone.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
 #: Marks that may follow a word; no apostrophe, since many tokenizers treat endings like 's as one.
 MARKS = b".,;:!?#$%&*()"
 
