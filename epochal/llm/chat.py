@@ -59,10 +59,11 @@ def format_windows(turns: DataFrame, span_tokens: int = SPAN_TOKENS, history_tok
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     is_system = F.col("role") == "system"
+    counted = F.when(is_system, 0).otherwise(F.col("tokens"))  # system turns are in every window
     turns = (
         turns.withColumn("place", F.row_number().over(order))
-        .withColumn("end", F.sum(F.when(is_system, 0).otherwise(F.col("tokens"))).over(upto))
-        .withColumn("span", F.floor(F.greatest(F.col("end") - F.col("tokens"), F.lit(0)) / span_tokens))
+        .withColumn("end", F.sum(counted).over(upto))
+        .withColumn("span", F.floor((F.col("end") - counted) / span_tokens))
     )
     numbered = turns.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")))
     whole = Window.partitionBy("conv_id")

@@ -94,8 +94,10 @@ def count_words(text: Column) -> Column:
 def plan_mix(sizes: DataFrame, weigh: Weigher, scratch: Scratch, most_repeats: float = 3, seed: int = 0) -> DataFrame:
     """What the mix takes of every document.
 
-    ``sizes`` holds row (unique), doc (anything to carry along), source and size. The result has
-    row, doc, size, source_size, target (words wanted of the source) and draws: an array of shard
+    ``sizes`` holds row (unique), key (equal only for rows that may stand for each other), doc
+    (anything to carry along), source and size. Chance depends on ``key`` alone, so reruns agree
+    however the rows are spread over files and tasks. The result has
+    row, key, doc, size, source_size, target (words wanted of the source) and draws: an array of shard
     and words, one for each time that the document is drawn; a document where a source's last pass
     ends is taken in part.
     """
@@ -111,8 +113,8 @@ def plan_mix(sizes: DataFrame, weigh: Weigher, scratch: Scratch, most_repeats: f
     if len(table) <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
     docs = sizes.join(sources, F.col("source").eqNullSafe(F.col("place"))).withColumn(
-        "block", F.expr(f"pmod(xxhash64(row, {seed}), blocks)")
-    ).withColumn("luck", F.xxhash64("row", F.lit(seed + 1)))
+        "block", F.expr(f"pmod(xxhash64(key, {seed}), blocks)")
+    ).withColumn("luck", F.xxhash64("key", F.lit(seed + 1)))
 
     # The blocks of every source in the order of each pass; the last pass ends at the rest.
     turn = Window.partitionBy("s", "pass").orderBy("order", "block")
@@ -148,11 +150,11 @@ def plan_mix(sizes: DataFrame, weigh: Weigher, scratch: Scratch, most_repeats: f
     plan = docs.join(scratch.save(shares.join(ends, ["s", "block"], "left"), "shares"), ["s", "block"], "left")
     draws = F.expr(
         """filter(transform(shares, d -> struct(d.shard as shard, case
-             when not d.cut or luck < last_luck then size
+             when not d.cut or luck < last_luck or (luck = last_luck and row < last) then size
              when row = last then part end as words)), d -> d.words is not null)"""
     )
     draws = F.coalesce(draws, F.array().cast("array<struct<shard:bigint,words:bigint>>"))
-    return plan.select("row", "doc", "size", "source_size", "target", draws.alias("draws"))
+    return plan.select("row", "key", "doc", "size", "source_size", "target", draws.alias("draws"))
 
 
 def plan_documents(docs: DataFrame, weigh: Weigher, most_repeats: float = 3, seed: int = 0) -> DataFrame:
@@ -165,7 +167,7 @@ def plan_documents(docs: DataFrame, weigh: Weigher, most_repeats: float = 3, see
     scratch = Scratch(docs.sparkSession, "mix")
     sizes = docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct("doc_id").alias("doc"), "source", count_words(F.col("text")).alias("size")
-    )
+    ).withColumn("key", F.xxhash64("doc.doc_id", "source", "size"))
     return plan_mix(scratch.save(sizes, "sizes"), weigh, scratch, most_repeats, seed)
 
 
@@ -189,9 +191,10 @@ def mix_sources(docs: DataFrame, weigh: Weigher, most_repeats: float = 3, seed:
     """
     scratch = Scratch(docs.sparkSession, "mix")
     rows = numbered(docs, scratch)
-    sizes = rows.select("row", "doc", F.col("doc.source").alias("source"), count_words(F.col("doc.text")).alias("size"))
-    drawn = plan_mix(sizes, weigh, scratch, most_repeats, seed).select("row", "doc", "size", F.posexplode("draws").alias("turn", "draw"))
+    hashed = [F.col(f"doc.`{c}`") for c, kind in docs.dtypes if "map<" not in kind]  # maps have no hash
+    sizes = rows.select("row", F.xxhash64(*hashed).alias("key"), "doc", F.col("doc.source").alias("source"), count_words(F.col("doc.text")).alias("size"))
+    drawn = plan_mix(sizes, weigh, scratch, most_repeats, seed).select("key", "row", "doc", "size", F.posexplode("draws").alias("turn", "draw"))
     part = F.when(F.col("draw.words") < F.col("size"), F.col("doc.text"))
     drawn = drawn.withColumn("start", _first_words(part, F.col("draw.words")))
-    mixed = drawn.select("draw.shard", F.xxhash64("row", "turn", F.lit(seed)).alias("luck"), F.col("doc").withField("text", F.coalesce("start", "doc.text")).alias("doc"))
+    mixed = drawn.select("draw.shard", F.xxhash64("key", "turn", F.lit(seed)).alias("luck"), F.col("doc").withField("text", F.coalesce("start", "doc.text")).alias("doc"))
     return mixed.repartition("shard").sortWithinPartitions("shard", "luck").select("doc.*")

@@ -62,6 +62,14 @@ def test_mix_meets_its_targets(odd_docs, odd_rows, monkeypatch, block_words):
     assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_does_not_depend_on_tasks(odd_docs):
+    def taken(parts):
+        plan = mixing.plan_documents(odd_docs.repartition(parts), mixing.repeating(5, 2, 1)).collect()
+        return sorted((str(r.doc), r.size, r.target, sum(d.words for d in r.draws)) for r in plan)
+
+    assert taken(2) == taken(7)
+
+
 def test_empty_mix(no_docs):
     assert mixing.mix_sources(no_docs, mixing.repeating(1)).collect() == []
 
@@ -116,6 +124,16 @@ def test_chat_windows_read_back(spark):
     assert chat.read_windows(chat.format_windows(df.limit(0))).collect() == []
 
 
+def test_later_system_turns_stay_in_place(spark):
+    # Made-up turns: the system speaks again late in the conversation.
+    roles = ["user", "assistant", "user", "system", "assistant", "system", "user", "assistant"]
+    turns = [(1, i, role, f"turn {i} " + "word " * 30) for i, role in enumerate(roles)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    for span in (5, 40, 70, 1000):
+        (read,) = chat.read_windows(chat.format_windows(df, span, 40)).collect()
+        assert [(t.role, t.text) for t in read.turns] == [(t[2], t[3]) for t in turns]
+
+
 def test_token_counts_against_plain_search(odd_docs, odd_rows):
     pieces = token_counts.Pieces(list("▁abcdefg") + ["ab", "abc", "▁a", "cd", "de", "efg", "▁ab"], [-9.0] * 8 + [-5, -7, -4, -6, -5, -6, -8])
     score = dict(zip(list("▁abcdefg") + ["ab", "abc", "▁a", "cd", "de", "efg", "▁ab"], [-9.0] * 8 + [-5, -7, -4, -6, -5, -6, -8], strict=True))
@@ -187,6 +205,13 @@ def test_neighbours_recall(spark):
     assert found[1000] == found[1020]
 
 
+def test_equally_near_vectors_come_by_number():
+    ids = np.arange(900)[::-1]
+    row, found, score = neighbours.nearest_of(np.eye(2), np.repeat([[3.0, 1.0]], 900, 0), ids, 5)
+    assert found.tolist() == [0, 1, 2, 3, 4] * 2 and row.tolist() == [0] * 5 + [1] * 5
+    assert score.tolist() == [3.0] * 5 + [1.0] * 5
+
+
 def test_neighbours_of_few_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest_neighbours(df, "vec_id = 0", 20).orderBy("rank").collect()] == [(0, 1, 2, 3.0), (0, 2, 1, 2.0)]
