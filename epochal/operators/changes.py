@@ -39,9 +39,15 @@ def cascade_update(
     return apply(parent), apply(child)
 
 
-def assign_surrogate_keys(df: DataFrame, key: str) -> DataFrame:
+def assign_surrogate_keys(
+    df: DataFrame, key: str, order_by: list[str] | None = None, existing: DataFrame | None = None
+) -> DataFrame:
     """Give each row with a null ``key`` a new number above the current maximum.
 
+    The maximum is that of ``df`` and of the table ``existing``, if given. Numbers follow
+    ``order_by``: rows are dealt to tasks by range and sorted there, so no task sees all of them
+    and, where no two rows are equal in these columns, every run gives the same numbers.
+
     Supplied keys are kept. With M the largest supplied key (0 when none) and n rows
     lacking one, those rows get exactly the numbers M+1 to M+n. A global row number
     would run in one task; instead each task numbers its own rows (the low bits of
@@ -50,8 +56,12 @@ def assign_surrogate_keys(df: DataFrame, key: str) -> DataFrame:
     size being bounded by the number of partitions. The numbered rows are checkpointed
     once, so a recomputation after a lost executor reuses the same numbers.
     """
-    top = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
-    missing = df.filter(F.col(key).isNull()).withColumn("_mid", F.monotonically_increasing_id())
+    known = df.select(key) if existing is None else df.select(key).union(existing.select(key))
+    top = known.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
+    missing = df.filter(F.col(key).isNull())
+    if order_by:
+        missing = missing.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    missing = missing.withColumn("_mid", F.monotonically_increasing_id())
     missing = checkpointed(
         missing.withColumns({"_task": F.shiftright("_mid", 33), "_pos": F.col("_mid").bitwiseAND((1 << 33) - 1)})
     )

@@ -97,6 +97,23 @@ def column_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def broken_rules(spec: TableSpec) -> F.Column:
+    """Array of (column_name, rule) structs for the rules a row breaks."""
+    checks = []
+    for col in spec.columns:
+        c = F.col(col)
+        if col in spec.not_null:
+            checks.append(F.when(c.isNull(), F.struct(F.lit(col).alias("column_name"), F.lit("not_null").alias("rule"))))
+        if col in spec.max_length:
+            checks.append(
+                F.when(
+                    F.length(c) > spec.max_length[col],
+                    F.struct(F.lit(col).alias("column_name"), F.lit("max_length").alias("rule")),
+                )
+            )
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
 def rows_passing_rules(df: DataFrame, spec: TableSpec) -> F.Column:
     """True for rows that break none of the column rules of ``spec``."""
     ok = F.lit(True)
@@ -120,12 +137,6 @@ def unique_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     return key_counts(df.filter(all_set), keys).filter(F.col("n_rows") > 1)
 
 
-def foreign_key_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
-    parent_keys = parent.select(F.col(parent_key or key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    return child.filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
-
-
 def period_violations(df: DataFrame) -> DataFrame:
     """Period rows that can never be current: rule 'null_to_date' or 'reversed'."""
     rule = (

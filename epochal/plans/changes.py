@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from epochal.operators import integrity
 from epochal.operators.changes import cascade_delete, cascade_update
+from epochal.operators.inserts import stored_keys, unknown_values
 from epochal.plans.school import teacher_key_report
 from epochal.sources.schemas import SCHEMAS, STUDENTS, STUDENTS_SPEC, TableSpec
-from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
+from epochal.sources.storage import content_id, fresh_dir, is_committed, write_parquet_once
 from epochal.sources.tables import read_declared, read_table
 
 BATCH_COL = "batch"
@@ -39,11 +40,15 @@ def append_batch(
     batch_id: str | None,
     spec: TableSpec | None,
     by_position: bool = False,
+    parents: dict[str, DataFrame] | None = None,
 ) -> bool:
     """Append ``batch`` unless one of its rows breaks a rule of ``spec``.
 
-    Duplicates are kept. A batch with any broken rule is refused whole and nothing is
-    written; ``spec=None`` appends without checks (a table with no rules in force).
+    A batch with any broken rule is refused whole and nothing is written; ``spec=None``
+    appends without checks (a table with no rules in force). Where ``spec`` has a key, no row
+    may lack a part of it or repeat one of the batch or the table; without a key, duplicates are
+    kept. ``parents`` maps a column to a table that must hold its values (in a column of the
+    same name); nulls refer to nothing. One writer at a time is assumed.
     With ``by_position`` the batch's columns are taken in the order of ``spec``'s
     declared columns whatever their names, as an insert without a column list does.
     Without a ``batch_id`` the batch is named after its rows, so a rerun stores nothing
@@ -57,6 +62,14 @@ def append_batch(
         broken = integrity.column_rule_violations(batch, spec).limit(1).count()
         if broken:
             return False
+        stored_id = batch_id and is_committed(batch.sparkSession, f"{table_dir}/{BATCH_COL}={batch_id}")
+        if spec.key and not stored_id:
+            stored = read_batch_table(batch.sparkSession, table_dir, spec.schema)
+            if not (integrity.primary_key_violations(batch, list(spec.key)).isEmpty() and stored_keys(stored, batch, list(spec.key)).isEmpty()):
+                return False
+    for column, parent in (parents or {}).items():
+        if not unknown_values(batch, parent, column).isEmpty():
+            return False
     write_parquet_once(batch, f"{table_dir}/{BATCH_COL}={batch_id or content_id(batch)}")
     return True
 
@@ -69,10 +82,13 @@ def append_student_batch(
     table_dir: str | None = None,
 ) -> DataFrame:
     """Store students (if not yet stored), append ``batch`` under the column rules of
-    students, and return the resulting table: unchanged if the batch was refused."""
+    students, and return the resulting table. A refused batch is offered again without the
+    rows that break a rule."""
     table = table_dir or fresh_dir(spark, "students_table")
     create_batch_table(read_table(spark, tables_dir, "students"), table)
-    append_batch(table, batch.select(*[f.name for f in STUDENTS.fields]), batch_id, STUDENTS_SPEC)
+    batch = batch.select(*[f.name for f in STUDENTS.fields])
+    if not append_batch(table, batch, batch_id, STUDENTS_SPEC):
+        append_batch(table, batch.filter(integrity.rows_passing_rules(batch, STUDENTS_SPEC)), batch_id, STUDENTS_SPEC)
     return read_batch_table(spark, table, STUDENTS)
 
 

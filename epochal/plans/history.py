@@ -198,3 +198,146 @@ SELECT CAST(y AS BIGINT) AS hire_year, CAST(k AS BIGINT) AS years_since, hired,
        CAST((employed * 20000 + hired) // (2 * hired) AS DOUBLE) / 10000 AS retention
 FROM c
 """
+
+
+def _last_statements(log: DataFrame) -> DataFrame:
+    """Each pay period as last stated: emp_no, from_date, salary, to_date."""
+    last = log.groupBy("emp_no", "from_date").agg(F.max_by(F.struct("salary", "to_date"), "load_seq").alias("last"))
+    return last.select("emp_no", "from_date", "last.*")
+
+
+def employee_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of department and pay per person, without conflicts.
+
+    On each day the latest-starting spell and pay period that hold count. Every start, and every day
+    after an end, opens a new stretch; equal neighbours are joined again. A person's periods are few,
+    so each history is worked out in arrays on one row. Returns emp_no, valid_from, valid_to, dept_no,
+    salary.
+    """
+    holds = F.col("from_date") <= F.col("to_date")
+    pay = _last_statements(read_table(spark, tables_dir, "salary_log")).filter(holds & F.col("salary").isNotNull())
+    spells = read_table(spark, tables_dir, "dept_emp").filter(holds).select("emp_no", "from_date", "to_date", dept_key("dept_no").alias("dept_no")).distinct()
+    period = lambda dept, salary: F.struct("from_date", "to_date", dept.alias("dept_no"), salary.alias("salary"))
+    both = pay.select("emp_no", period(F.lit(None).cast("string"), F.col("salary")).alias("p")).union(
+        spells.select("emp_no", period(F.col("dept_no"), F.lit(None).cast("int")).alias("p"))
+    )
+    people = both.groupBy("emp_no").agg(F.collect_list("p").alias("periods")).withColumns({
+        # Latest start first, then the smallest department: the first that holds on a day counts.
+        "spells": F.expr("array_sort(filter(periods, p -> p.dept_no is not null), (a, b) -> case when a.from_date != b.from_date then datediff(b.from_date, a.from_date) when a.dept_no < b.dept_no then -1 when a.dept_no > b.dept_no then 1 else 0 end)"),
+        "pays": F.expr("array_sort(filter(periods, p -> p.salary is not null), (a, b) -> datediff(b.from_date, a.from_date))"),
+        "days": F.expr("array_sort(array_distinct(flatten(transform(periods, p -> array(p.from_date, date_add(p.to_date, 1))))))"),
+    })
+    stretches = people.select("emp_no", "spells", "pays", "days", F.posexplode("days").alias("at", "valid_from")).select(
+        "emp_no", "valid_from",
+        F.expr("date_sub(try_element_at(days, at + 2), 1)").alias("valid_to"),
+        F.expr("try_element_at(filter(spells, p -> valid_from between p.from_date and p.to_date), 1).dept_no").alias("dept_no"),
+        F.expr("try_element_at(filter(pays, p -> valid_from between p.from_date and p.to_date), 1).salary").alias("salary"),
+    )
+    person = Window.partitionBy("emp_no").orderBy("valid_from")
+    same = F.col("dept_no").eqNullSafe(F.lag("dept_no").over(person)) & F.col("salary").eqNullSafe(F.lag("salary").over(person))
+    starts = stretches.withColumn("same", same & F.lag("valid_from").over(person).isNotNull()).withColumn("group", F.count_if(~F.col("same")).over(person))
+    return starts.filter("dept_no is not null or salary is not null").groupBy("emp_no", "group").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first("dept_no").alias("dept_no"), F.first("salary").alias("salary")
+    ).drop("group")
+
+
+EMPLOYEE_TIMELINE_SQL = """
+WITH p AS (
+  SELECT emp_no, from_date, to_date, salary FROM salary_log
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY emp_no, from_date ORDER BY load_seq DESC) = 1
+), s AS (SELECT * FROM p WHERE salary IS NOT NULL AND from_date <= to_date),
+d AS (SELECT DISTINCT emp_no, lower(trim(dept_no)) AS dept_no, from_date, to_date FROM dept_emp WHERE from_date <= to_date),
+b AS (
+  SELECT emp_no, from_date AS day FROM s UNION SELECT emp_no, to_date + 1 FROM s
+  UNION SELECT emp_no, from_date FROM d UNION SELECT emp_no, to_date + 1 FROM d
+), e AS (
+  SELECT emp_no, day, LEAD(day) OVER (PARTITION BY emp_no ORDER BY day) - 1 AS until,
+         (SELECT arg_max(salary, from_date) FROM s WHERE s.emp_no = b.emp_no AND b.day BETWEEN s.from_date AND s.to_date) AS salary,
+         (SELECT first(dept_no ORDER BY from_date DESC, dept_no) FROM d
+          WHERE d.emp_no = b.emp_no AND b.day BETWEEN d.from_date AND d.to_date) AS dept_no
+  FROM b
+), g AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY emp_no ORDER BY day)
+            - ROW_NUMBER() OVER (PARTITION BY emp_no, dept_no, salary ORDER BY day) AS run
+  FROM e
+)
+SELECT emp_no, MIN(day) AS valid_from, MAX(until) AS valid_to, dept_no, salary
+FROM g WHERE dept_no IS NOT NULL OR salary IS NOT NULL GROUP BY emp_no, dept_no, salary, run
+"""
+
+
+def pay_raises_by_dept_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and median size of pay changes per year and department, on pay as last corrected.
+
+    A change is the step from a person's previous period to the next, in per cent, and belongs to
+    every department where the person is on that day. Returns year, dept_no, n_changes, n_raises,
+    median_change.
+    """
+    pay = _last_statements(read_table(spark, tables_dir, "salary_log")).filter("salary > 0 and (to_date is null or to_date >= from_date)")
+    before = F.lag("salary").over(Window.partitionBy("emp_no").orderBy("from_date"))
+    changes = pay.withColumn("before", before).filter("before is not null").select(
+        "emp_no", F.col("from_date").alias("day"), ((F.col("salary") - F.col("before")) * F.lit(100.0) / F.col("before")).alias("size")
+    )
+    spells = read_table(spark, tables_dir, "dept_emp").filter("from_date <= to_date").select("emp_no", dept_key("dept_no").alias("dept_no"), "from_date", "to_date")
+    placed = changes.join(spells, "emp_no").filter("day between from_date and to_date").select("emp_no", "day", "dept_no", "size").distinct()
+    return placed.groupBy(F.year("day").cast("long").alias("year"), "dept_no").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_if(F.col("size") > 0).alias("n_raises"), F.median("size").alias("median_change")
+    )
+
+
+PAY_RAISES_BY_DEPT_YEAR_SQL = """
+WITH p AS (
+  SELECT emp_no, from_date, to_date, salary FROM salary_log
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY emp_no, from_date ORDER BY load_seq DESC) = 1
+), c AS (
+  SELECT emp_no, from_date AS day, salary, LAG(salary) OVER (PARTITION BY emp_no ORDER BY from_date) AS before
+  FROM p WHERE salary > 0 AND (to_date IS NULL OR to_date >= from_date)
+), d AS (
+  SELECT DISTINCT c.emp_no, c.day, lower(trim(d.dept_no)) AS dept_no,
+         (c.salary - c.before) * CAST(100 AS DOUBLE) / c.before AS size
+  FROM c JOIN dept_emp d ON d.emp_no = c.emp_no AND c.day BETWEEN d.from_date AND d.to_date
+  WHERE c.before IS NOT NULL
+)
+SELECT year(day) AS year, dept_no, COUNT(*) AS n_changes, COUNT(*) FILTER (WHERE size > 0) AS n_raises,
+       median(size) AS median_change
+FROM d GROUP BY 1, 2
+"""
+
+
+def payroll_restatements(spark: SparkSession, tables_dir: str, first_year: int = 1985, last_year: int = 2006) -> DataFrame:
+    """Each year-end payroll as first stated and as last corrected.
+
+    The first and last statement of every pay period come from one grouping. Returns year, n_first,
+    total_first, n_last, total_last.
+    """
+    stated = F.struct("salary", "to_date")
+    periods = read_table(spark, tables_dir, "salary_log").groupBy("emp_no", "from_date").agg(
+        F.min_by(stated, "load_seq").alias("first"), F.max_by(stated, "load_seq").alias("last")
+    )
+    both = periods.select("from_date", F.explode(F.array(F.struct(F.lit(True).alias("early"), "first.*"), F.struct(F.lit(False).alias("early"), "last.*"))).alias("s"))
+    # The last year end in a period is that of its last year, or of the year before.
+    until = F.year("s.to_date") - F.when((F.month("s.to_date") == 12) & (F.day("s.to_date") == 31), 0).otherwise(1)
+    start, end = F.greatest(F.year("from_date"), F.lit(first_year)), F.least(until, F.lit(last_year))
+    counted = both.filter(F.col("s.salary").isNotNull() & F.col("s.to_date").isNotNull() & (start <= end)).select(F.explode(F.sequence(start, end)).alias("year"), "s.*")
+    pay = F.col("salary").cast("long")
+    sums = counted.groupBy("year").agg(
+        F.count_if("early").alias("n_first"), F.sum(F.when(F.col("early"), pay)).alias("total_first"),
+        F.count_if(~F.col("early")).alias("n_last"), F.sum(F.when(~F.col("early"), pay)).alias("total_last"),
+    )
+    years = spark.range(first_year, last_year + 1).toDF("year")
+    return years.join(sums, "year", "left").fillna(0)
+
+
+PAYROLL_RESTATEMENTS_SQL = """
+WITH r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY emp_no, from_date ORDER BY load_seq) AS up,
+         ROW_NUMBER() OVER (PARTITION BY emp_no, from_date ORDER BY load_seq DESC) AS down
+  FROM salary_log
+), y AS (SELECT range AS year FROM range(1985, 2007))
+SELECT year, COUNT(*) FILTER (WHERE up = 1 AND emp_no IS NOT NULL) AS n_first,
+       CAST(COALESCE(SUM(salary) FILTER (WHERE up = 1), 0) AS BIGINT) AS total_first,
+       COUNT(*) FILTER (WHERE down = 1 AND emp_no IS NOT NULL) AS n_last,
+       CAST(COALESCE(SUM(salary) FILTER (WHERE down = 1), 0) AS BIGINT) AS total_last
+FROM y LEFT JOIN r ON r.salary IS NOT NULL AND make_date(year, 12, 31) BETWEEN r.from_date AND r.to_date
+GROUP BY year
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epochal.operators import integrity
+from epochal.operators.inserts import cast_columns
 from epochal.operators.layout import write_clustered, write_range_partitioned
 from epochal.plans.school import foreign_key_report, students_per_teacher, teacher_key_report
 from epochal.sources.schemas import (
@@ -31,23 +32,6 @@ from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
 from epochal.sources.tables import read_declared, read_table, table_path
 
 
-def _rule_failures(spec: TableSpec) -> F.Column:
-    """Array of (column_name, rule) structs for the rules a row breaks."""
-    checks = []
-    for col in spec.columns:
-        c = F.col(col)
-        if col in spec.not_null:
-            checks.append(F.when(c.isNull(), F.struct(F.lit(col).alias("column_name"), F.lit("not_null").alias("rule"))))
-        if col in spec.max_length:
-            checks.append(
-                F.when(
-                    F.length(c) > spec.max_length[col],
-                    F.struct(F.lit(col).alias("column_name"), F.lit("max_length").alias("rule")),
-                )
-            )
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
 RULES = T.ArrayType(
     T.StructType([T.StructField("column_name", T.StringType()), T.StructField("rule", T.StringType())])
 )
@@ -65,7 +49,7 @@ def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str
     already stored is skipped; any other is added. No row is shuffled.
     """
     part = f"load={load or content_id(raw)}"
-    tagged = raw.withColumn("rules", failures)
+    tagged = raw.withColumn("rules", failures).drop("_unreadable")
     write_parquet_once(tagged.filter(F.size("rules") > 0), f"{_quarantine(out_dir, name)}/{part}")
     write_parquet_once(tagged.filter(F.size("rules") == 0).drop("rules"), f"{table_path(out_dir, name)}/{part}")
 
@@ -85,24 +69,33 @@ def _report(spark: SparkSession, out_dir: str, names: tuple[str, ...], rules: T.
         for n in names
         for k, rows in enumerate((read_table(spark, out_dir, n), read_quarantined(spark, out_dir, n, SCHEMAS[n], rules)))
     ]
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("table_name")
-        .agg(F.count_if(F.col("k") == 0).alias("rows_written"), F.count_if(F.col("k") == 1).alias("rows_quarantined"))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.count_if(F.col("k") == 0).alias("rows_written"), F.count_if(F.col("k") == 1).alias("rows_quarantined")
     )
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
+    return every.join(counts, "table_name", "left").fillna(0)
 
 
-def load_school_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_school_tables(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, raw_schemas: dict[str, T.StructType] | None = None
+) -> DataFrame:
     """Create and load teachers, courses and students from raw files in ``raw_dir``.
 
     The tables form a dataset folder that every query can read. Rows breaking a column rule go to
-    the folder ``quarantine`` inside it; keys and references are not enforced here. Returns table_name, rows_written, rows_quarantined.
+    the folder ``quarantine`` inside it; keys and references are not enforced here. Files that hold other
+    types than the tables (dates as text, say) are described by ``raw_schemas``; their values are cast,
+    and a row with one that cannot be read is quarantined under the rule ``unreadable``, the value null.
+    Returns table_name, rows_written, rows_quarantined, for empty tables too.
     """
     out = out_dir or fresh_dir(spark, "school")
     for name in SCHOOL_TABLES:
-        spec = SCHOOL_SPECS[name]
-        raw = read_declared(spark, table_path(raw_dir, name), spec.schema)
-        _split_and_write(raw, _rule_failures(spec), out, name)
+        spec, given = SCHOOL_SPECS[name], (raw_schemas or {}).get(name)
+        raw = read_declared(spark, table_path(raw_dir, name), given or spec.schema)
+        failures = integrity.broken_rules(spec)
+        if given:
+            raw, unreadable = cast_columns(raw, spec.schema)
+            failures = F.array_union(unreadable, F.filter(failures, lambda f: ~F.exists(unreadable, lambda u: u.column_name == f.column_name)))
+        _split_and_write(raw, failures, out, name)
     return _report(spark, out, SCHOOL_TABLES, RULES)
 
 
@@ -134,7 +127,7 @@ def load_student_deliveries(spark: SparkSession, raw_dir: str, out_dir: str | No
     out = out_dir or fresh_dir(spark, "school")
     load_school_tables(spark, raw_dir, out)
     deliveries = read_table(spark, raw_dir, "student_deliveries")
-    failures = _rule_failures(STUDENTS_SPEC)
+    failures = integrity.broken_rules(STUDENTS_SPEC)
     for (number,) in deliveries.select("delivery_no").distinct().orderBy("delivery_no").toLocalIterator():
         rows = deliveries.filter(F.col("delivery_no") == number).drop("delivery_no")
         _split_and_write(rows, failures, out, "students", f"delivery-{number}")

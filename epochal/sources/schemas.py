@@ -7,7 +7,7 @@ checked as Spark jobs (see ``epochal.operators.integrity``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -71,6 +71,16 @@ STUDENTS = T.StructType(
 SALARY_LOG = T.StructType([T.StructField("load_seq", T.LongType()), *SALARIES.fields])
 STUDENT_DELIVERIES = T.StructType([T.StructField("delivery_no", T.LongType()), *STUDENTS.fields])
 
+ENROLMENT_FORMS = T.StructType(
+    [
+        T.StructField("form_no", T.LongType()),
+        T.StructField("batch_no", T.LongType()),
+        *STUDENTS.fields[:-1],
+        T.StructField("birth_date", T.StringType()),  # as written by the sender
+    ]
+)
+TEACHER_APPLICATIONS = T.StructType([T.StructField("application_no", T.LongType()), *TEACHERS.fields[1:]])
+
 SCHEMAS: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "salaries": SALARIES,
@@ -81,6 +91,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "students": STUDENTS,
     "salary_log": SALARY_LOG,
     "student_deliveries": STUDENT_DELIVERIES,
+    "enrolment_forms": ENROLMENT_FORMS,
+    "teacher_applications": TEACHER_APPLICATIONS,
 }
 
 HR_TABLES = ("employees", "salaries", "dept_emp", "dept_manager")
@@ -90,14 +102,16 @@ PERIOD_TABLES = ("salaries", "dept_emp", "dept_manager")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declared schema, the column that identifies a row in reports, and its
-    column rules: columns that must not be null and maximum string lengths."""
+    """A table's declared schema, the column that identifies a row in reports, its column
+    rules (columns that must not be null and maximum string lengths) and the primary key that
+    inserts must respect; without one, rows may repeat."""
 
     name: str
     schema: T.StructType
     row_key: str
     not_null: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -127,6 +141,9 @@ STUDENTS_SPEC = TableSpec(
     max_length={"student_name": 255, "email": 65},
 )
 
+#: Students with their primary key in force.
+KEYED_STUDENTS_SPEC = replace(STUDENTS_SPEC, key=("student_no", "birth_date"))
+
 SCHOOL_SPECS: dict[str, TableSpec] = {
     "teachers": TEACHERS_SPEC,
     "courses": COURSES_SPEC,

@@ -6,7 +6,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ["employees", "salaries", "dept_emp", "dept_manager", "teachers", "courses", "students", "salary_log", "student_deliveries"]
+TABLES = ["employees", "salaries", "dept_emp", "dept_manager", "teachers", "courses", "students", "salary_log", "student_deliveries", "enrolment_forms", "teacher_applications"]
 
 SPARK_TO_DUCK = {
     "bigint": "BIGINT",
