@@ -130,7 +130,7 @@ def cluster_bucket(value: Column, buckets: int = CLUSTER_BUCKETS) -> Column:
 
 
 def write_clustered(
-    df: DataFrame, column: str, path: str, buckets: int = CLUSTER_BUCKETS
+    df: DataFrame, column: str, path: str, buckets: int = CLUSTER_BUCKETS, also: tuple[str, ...] = ()
 ) -> None:
     """Write ``df`` so that an equality lookup on ``column`` opens one directory.
 
@@ -141,12 +141,15 @@ def write_clustered(
     contiguous range of buckets, so files stay few and sized, and the row hash lets a
     value carried by a third of all rows spread over several tasks. Adaptive execution
     sizes the tasks by the data.
+
+    The columns in ``also`` get Parquet Bloom filters, so ``lookup_filtered`` can look for their
+    values in the same files: no second copy of the table is needed.
     """
     keyed = df.withColumn(BUCKET_COL, cluster_bucket(F.col(column), buckets))
     laid_out = keyed.repartitionByRange(
         F.col(BUCKET_COL), F.col(column), F.xxhash64(*[F.col(c) for c in df.columns])
     ).sortWithinPartitions(BUCKET_COL, column)
-    write_parquet_once(laid_out, path, [BUCKET_COL])
+    write_parquet_once(laid_out, path, [BUCKET_COL], {f"parquet.bloom.filter.enabled#{c}": "true" for c in also})
 
 
 def lookup_equal(
@@ -163,3 +166,11 @@ def lookup_equal(
         (F.col(BUCKET_COL) == cluster_bucket(typed, buckets)) & (F.col(column) == typed)
     )
     return rows.select(*[f.name for f in schema.fields])
+
+
+def lookup_filtered(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
+    """Rows of a clustered table whose ``column``, one with a Bloom filter, equals ``value``.
+
+    Every file's footer is read, but only row groups whose filter may hold the value are.
+    """
+    return read_declared(spark, path, schema).filter(F.col(column) == F.lit(value).cast(schema[column].dataType))

@@ -196,17 +196,14 @@ def top_gaps_current(
     """The k distinct current (emp_no, dept_no, salary) rows furthest from their
     department's current mean; ties by emp_no, dept_no, salary.
 
-    The per-department means are one row per department; the distinct step runs with
-    partial aggregation, and the final top-k is a bounded per-task heap.
+    The distinct rows are counted once. Their shuffle serves both the means and the rows that
+    are compared with them, so each table is read once; the final top-k is a bounded per-task heap.
     """
-    pairs = current_pairs(dept_emp, salaries, as_of)
-    means = _dept_mean_units(pairs, 4)
-    rows = (
-        pairs.select("emp_no", "dept_no", "salary")
-        .join(means, "dept_no", "inner")
-        .distinct()
-        .withColumn("gap_u", _gap_units(F.col("salary"), F.col("mean_u")))
-    )
+    rows = current_pairs(dept_emp, salaries, as_of).groupBy("emp_no", "dept_no", "salary").agg(F.count(F.lit(1)).alias("copies"))
+    totals = rows.groupBy("dept_no").agg(F.sum(F.col("salary").cast("long") * F.col("copies")).alias("total"), F.sum("copies").alias("n"))
+    means = totals.select("dept_no", ratio_units(F.col("total"), F.col("n"), 4).alias("mean_u"))
+    # Rows keep their count: without it they would need a shuffle of their own.
+    rows = rows.join(means, "dept_no").filter("copies > 0").withColumn("gap_u", _gap_units(F.col("salary"), F.col("mean_u")))
     return rows.orderBy(
         F.col("gap_u").desc(), F.col("emp_no"), F.col("dept_no"), F.col("salary")
     ).limit(k).select(
@@ -250,13 +247,14 @@ def payroll_cut(
     Monthly pay is salary / 12 at 2 places. Equal pay shares one running total, so the
     pairs are first reduced to one row per (department, monthly pay) with their count;
     the running sum runs over those levels (bounded by the distinct pay values of a
-    department, not its head count), and the kept levels join back to the pairs.
+    department, not its head count), and the kept levels join back to the pairs. Equal pairs
+    are counted first: that one shuffle serves levels and pairs, so each table is read once.
     Columns: dept_no, emp_no, month_salary, cum_sum.
     """
     pairs = current_pairs(dept_emp, salaries, as_of).select(
         "dept_no", "emp_no", ratio_units(F.col("salary"), F.lit(12), 2, wide=False).alias("pay_u")
-    )
-    levels = pairs.groupBy("dept_no", "pay_u").agg(F.count(F.lit(1)).alias("c"))
+    ).filter("dept_no is not null and pay_u is not null").groupBy("dept_no", "emp_no", "pay_u").agg(F.count(F.lit(1)).alias("copies"))
+    levels = pairs.groupBy("dept_no", "pay_u").agg(F.sum("copies").alias("c"))
     w = (
         Window.partitionBy("dept_no")
         .orderBy("pay_u")
@@ -265,7 +263,8 @@ def payroll_cut(
     kept = levels.select(
         "dept_no", "pay_u", F.sum(F.col("pay_u") * F.col("c")).over(w).alias("cum_u")
     ).filter(F.col("cum_u") <= F.lit(int(budget) * 100))
-    return pairs.join(kept, ["dept_no", "pay_u"], "inner").select(
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return pairs.join(kept, ["dept_no", "pay_u"], "inner").withColumn("copy", copies).select(
         "dept_no",
         "emp_no",
         units_to_double(F.col("pay_u"), 2).alias("month_salary"),

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from epochal.operators.layout import (
     BIRTH_YEAR_RANGES,
     lookup_equal,
+    lookup_filtered,
     read_partitions,
     read_range_partitioned,
     read_year,
@@ -93,9 +94,9 @@ SELECT * FROM students WHERE birth_date BETWEEN DATE '2002-01-01' AND DATE '2002
 
 
 def write_teachers_by_phone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write teachers clustered on phone_no; returns the table folder."""
+    """Write teachers clustered on phone_no, with Bloom filters on teacher_no; returns the table folder."""
     path = out_dir or fresh_dir(spark, "teachers_by_phone")
-    write_clustered(read_table(spark, tables_dir, "teachers"), "phone_no", path)
+    write_clustered(read_table(spark, tables_dir, "teachers"), "phone_no", path, also=("teacher_no",))
     return path
 
 
@@ -111,6 +112,12 @@ def teacher_by_phone(
     return lookup_equal(spark, path, TEACHERS, "phone_no", int(phone))
 
 
+def teacher_by_number(spark: SparkSession, tables_dir: str, number: int, layout_dir: str | None = None) -> DataFrame:
+    """Teachers rows with this number, from the phone-clustered layout and its Bloom filters."""
+    path = layout_dir or write_teachers_by_phone(spark, tables_dir)
+    return lookup_filtered(spark, path, TEACHERS, "teacher_no", int(number))
+
+
 ADDRESS = "address"
 
 

@@ -14,12 +14,19 @@ from pyspark.sql import types as T
 from epochal.operators.upsert import merge_latest
 from epochal.sources.schemas import SALARIES, STUDENTS
 from epochal.sources.storage import fresh_dir
-from epochal.streaming.sinks import committed_epochs, read_latest, write_epoch_once
+from epochal.sources.tables import read_declared
+from epochal.streaming.sinks import committed_epochs, epoch_path, write_epoch_once
 
 SALARY_KEYS = ["emp_no", "from_date"]
 ENROLMENT_KEYS = ["student_no", "birth_date"]
 
 
+def read_version(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest version of a table (older than ``before`` if given); empty when there is none."""
+    versions = [v for v in committed_epochs(spark, table_dir) if before is None or v < before]
+    return read_declared(spark, epoch_path(table_dir, versions[-1]), schema) if versions else spark.createDataFrame([], schema)
+
+
 def upsert_version(
     spark: SparkSession,
     table_dir: str,
@@ -34,10 +41,10 @@ def upsert_version(
     that version."""
     if version is None:
         version = max(committed_epochs(spark, table_dir), default=0) + 1
-    current = read_latest(spark, table_dir, schema, before=version)
+    current = read_version(spark, table_dir, schema, before=version)
     merged = merge_latest(current, deliveries.select(*[f.name for f in schema.fields], seq_col), keys, seq_col)
     write_epoch_once(merged, table_dir, version)
-    return read_latest(spark, table_dir, schema)
+    return read_version(spark, table_dir, schema)
 
 
 def salary_history_upsert(

@@ -57,7 +57,9 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_parquet_once(df, path: str, partition_by: list[str] | None = None) -> bool:
+def write_parquet_once(
+    df, path: str, partition_by: list[str] | None = None, options: dict[str, str] | None = None
+) -> bool:
     """Write ``df`` as the table at ``path`` unless a completed write is already there.
 
     Returns True when it wrote. The rows go first to a new hidden sibling folder
@@ -76,7 +78,7 @@ def write_parquet_once(df, path: str, partition_by: list[str] | None = None) ->
     parent, name = path.rstrip("/").rsplit("/", 1)
     # Spark reads hidden folders whose names hold "=", taking them for partitions.
     attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)

@@ -8,10 +8,8 @@ and the query stops; a later run with the same checkpoint continues where the la
 ended, counting no row twice.
 
 Aggregates keep per-key state in Spark's state store and emit, per epoch, only the keys
-that changed (update mode). Result tables are merged on read: each epoch logs its
-changed keys, every few epochs a compacted base is written, and a read merges the
-newest base with the later logs. Since counts and maxima only grow, the current value
-of a key is its largest logged value.
+that changed (update mode), which are written as plain Parquet. Counts and maxima only
+grow, so the current value of a key is its largest written one: a single grouping reads it.
 """
 
 from __future__ import annotations
@@ -31,16 +29,12 @@ from epochal.functions.text import dept_key
 from epochal.operators.snapshot import current_memberships
 from epochal.sources.schemas import DEPT_EMP, SALARIES, STUDENTS
 from epochal.sources.storage import write_parquet_once
-from epochal.streaming.sinks import log_and_compact, read_log, read_merged, write_epoch_once
+from epochal.streaming.sinks import read_log, write_epoch_once
 
 # Files taken per micro-batch by default; bounds the batch size whatever the backlog.
 # Each job takes ``max_files`` to size batches for its cluster.
 MAX_FILES_PER_TRIGGER = 1000
 
-# Epochs between compactions of a keyed result table.
-COMPACT_EVERY = 8
-
-
 def parquet_stream(
     spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
@@ -105,7 +99,7 @@ def salary_stream_current_avg_by_dept(
 
     Arriving salary rows current at the pinned ``as_of`` are paired with the current
     spells of the static dept_emp table (a stream-static join; the spells are filtered
-    once and cached for the run) and summed per department in the state store. Each epoch logs the changed department totals; the
+    once and cached for the run) and summed per department in the state store. Each epoch writes the changed department totals; the
     result is the exact mean of each department's latest totals.
     """
     first_day = spark.createDataFrame([(fixed_as_of(spark, as_of),)], "day date")
@@ -122,14 +116,13 @@ def salary_stream_current_avg_by_dept(
         return best.select("dept_no", "t.total", "t.n")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log_and_compact(batch, out_dir, epoch, DEPT_TOTALS, latest, COMPACT_EVERY)
+        write_epoch_once(batch, out_dir, epoch)
 
     try:
         _run(totals, checkpoint_dir, "update", handle, "salary_current_avg_by_dept")
     finally:
         spells.unpersist()
-    merged = read_merged(spark, out_dir, DEPT_TOTALS, latest)
-    return merged.select("dept_no", exact_mean(F.col("total"), F.col("n"), 2).alias("avg_salary")).orderBy(
+    return latest(read_log(spark, out_dir, DEPT_TOTALS)).select("dept_no", exact_mean(F.col("total"), F.col("n"), 2).alias("avg_salary")).orderBy(
         "dept_no"
     )
 
@@ -164,10 +157,10 @@ def dept_arrivals_stream(
         return df.groupBy("year", "dept_no").agg(F.max("quantity").alias("quantity"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log_and_compact(batch, out_dir, epoch, ARRIVALS, latest, COMPACT_EVERY)
+        write_epoch_once(batch, out_dir, epoch)
 
     _run(counts, checkpoint_dir, "update", handle, "dept_arrivals")
-    return read_merged(spark, out_dir, ARRIVALS, latest)
+    return latest(read_log(spark, out_dir, ARRIVALS))
 
 
 KEY_COUNTS = T.StructType(
@@ -195,10 +188,10 @@ def student_duplicate_keys_stream(
         return df.groupBy("student_no").agg(F.max("dublicate").alias("dublicate"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log_and_compact(batch.filter(F.col("dublicate") > 1), out_dir, epoch, KEY_COUNTS, latest, COMPACT_EVERY)
+        write_epoch_once(batch.filter(F.col("dublicate") > 1), out_dir, epoch)
 
     _run(counts, checkpoint_dir, "update", handle, "student_duplicate_keys")
-    return read_merged(spark, out_dir, KEY_COUNTS, latest)
+    return latest(read_log(spark, out_dir, KEY_COUNTS))
 
 
 TEACHER_COUNTS = T.StructType(
@@ -227,15 +220,11 @@ def students_per_teacher_stream(
         return df.groupBy("teacher_no").agg(F.max("count").alias("count"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log_and_compact(batch, out_dir, epoch, TEACHER_COUNTS, latest, COMPACT_EVERY)
+        write_epoch_once(batch, out_dir, epoch)
 
     _run(counts, checkpoint_dir, "update", handle, "students_per_teacher")
-    return read_merged(spark, out_dir, TEACHER_COUNTS, latest).join(teachers.filter(F.col("teacher_no").isNotNull()), "teacher_no", "inner").select(
-        "teacher_no", "teacher_name", "count"
-    )
-
-
-
+    named = teachers.filter(F.col("teacher_no").isNotNull())
+    return latest(read_log(spark, out_dir, TEACHER_COUNTS)).join(named, "teacher_no").select("teacher_no", "teacher_name", "count")
 
 def _newest_per_person(df: DataFrame) -> DataFrame:
     """Per emp_no, the row with the greatest from_date (then salary, then to_date)."""
@@ -250,16 +239,11 @@ def latest_salary_per_employee(
     checkpoint_dir: str,
     max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Upsert each person's most recently starting salary period into a keyed table.
-
-    The table is merged on read. Every epoch logs, under ``changes``, the newest usable
-    period per person in its batch (from_date not after to_date; an open null to_date
-    is allowed), so a micro-batch writes only its own rows. Reading merges the newest
-    compacted ``base`` with the logs after it, keeping per person the row with the
-    greatest from_date, so an older row never replaces a newer one, whatever the
-    arrival order. Every few epochs the merged table is written as a new base, which
-    bounds the logs a read has to merge. Each file is committed once per epoch, and a
-    replayed epoch reads only epochs before it, so restarts write the same table.
+    """Keep each person's most recently starting salary period.
+
+    Every epoch writes the newest usable period per person in its batch (from_date not after
+    to_date; an open null to_date is allowed). Reading takes per person the row with the greatest
+    from_date, so an older row never replaces a newer one, whatever the arrival order.
     """
     pay = parquet_stream(spark, salary_source, SALARIES, max_files).filter(
         F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date"))
@@ -267,12 +251,10 @@ def latest_salary_per_employee(
     cols = [f.name for f in SALARIES.fields]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log_and_compact(
-            _newest_per_person(batch.select(*cols)), table_dir, epoch, SALARIES, _newest_per_person, COMPACT_EVERY
-        )
+        write_epoch_once(_newest_per_person(batch.select(*cols)), table_dir, epoch)
 
     _run(pay, checkpoint_dir, "append", handle, "latest_salary_per_employee")
-    return read_merged(spark, table_dir, SALARIES, _newest_per_person)
+    return _newest_per_person(read_log(spark, table_dir, SALARIES))
 
 
 QUARANTINE = T.StructType(list(SALARIES.fields) + [T.StructField("rule", T.StringType())])

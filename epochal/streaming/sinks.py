@@ -7,23 +7,15 @@ committed and skips the write, or, if the earlier attempt stopped before its com
 writes it afresh (see ``write_parquet_once``). So each epoch's rows land exactly once,
 without any coordination beyond the file commit.
 
-Table shapes built on this:
-
-- an append log, where each epoch adds rows (``read_log``);
-- a versioned table, where readers take the newest committed version (``read_latest``);
-- a keyed table merged on read: each epoch logs only its changed keys and every few
-  epochs a compacted base is written (``log_and_compact``, ``read_merged``).
+The table is all of its epochs together (``read_log``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epochal.sources.storage import _fs_path, is_committed, write_parquet_once
-from epochal.sources.tables import read_declared
 
 EPOCH = "epoch"
 
@@ -67,59 +59,3 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
     paths = [epoch_path(root, e) for e in epochs]
     return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
-
-
-def read_latest(
-    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
-) -> DataFrame:
-    """The newest committed version of a versioned table (older than ``before`` if
-    given); empty when there is none."""
-    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return read_declared(spark, epoch_path(root, epochs[-1]), schema)
-
-
-def read_merged(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    upto: int | None = None,
-) -> DataFrame:
-    """A keyed table kept as a compacted base plus change logs, as of epoch ``upto``.
-
-    ``root/base`` holds compacted versions and ``root/changes`` one log per epoch;
-    ``merge`` reduces any union of them to one row per key. The newest base at or before
-    ``upto`` is merged with the logs written after it.
-    """
-    bases = [e for e in committed_epochs(spark, f"{root}/base") if upto is None or e <= upto]
-    since = bases[-1] if bases else -1
-    base = read_latest(spark, f"{root}/base", schema, before=since + 1)
-    changes = [
-        e for e in committed_epochs(spark, f"{root}/changes") if e > since and (upto is None or e <= upto)
-    ]
-    if not changes:
-        return base
-    logged = spark.read.schema(schema).parquet(*[epoch_path(f"{root}/changes", e) for e in changes])
-    return merge(base.unionByName(logged.select(*[f.name for f in schema.fields])))
-
-
-def log_and_compact(
-    changes: DataFrame,
-    root: str,
-    epoch: int,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    every: int,
-) -> None:
-    """Commit an epoch's changed keys, and every ``every`` epochs a compacted base.
-
-    A micro-batch writes only its own rows; compaction bounds how many logs a read has
-    to merge. Both writes are committed once, and compaction reads only epochs up to
-    its own, so a replayed epoch writes the same files.
-    """
-    spark = changes.sparkSession
-    write_epoch_once(changes.select(*[f.name for f in schema.fields]), f"{root}/changes", epoch)
-    if epoch % every == every - 1:
-        write_epoch_once(read_merged(spark, root, schema, merge, upto=epoch), f"{root}/base", epoch)

@@ -19,6 +19,7 @@ from epochal.functions.text import dept_key
 from epochal.operators import aggregates as agg
 from epochal.operators import ranking
 from epochal.operators.snapshot import current_pairs
+from epochal.plans import hr
 from epochal.sources.schemas import DEPT_EMP, SALARIES
 from epochal.sources.tables import read_table
 from tests.helpers import canonical
@@ -100,3 +101,11 @@ def test_budget_cut_matches_brute_force_with_ties(spark, seed):
             if total <= budget * 100:
                 expected.append((dept, e, u / 100, total / 100))
     assert canonical(got.collect()) == canonical(expected)
+
+
+@pytest.mark.parametrize("query", [hr.top_salary_gap_current, hr.payroll_within_budget])
+def test_salaries_are_read_once(spark, data_root, query):
+    found = query(spark, f"{data_root}/sf0.01", as_of="2000-06-15")
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("/salaries.parquet") == 1

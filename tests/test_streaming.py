@@ -13,7 +13,7 @@ from epochal.operators import integrity
 from epochal.plans.school import teacher_counts
 from epochal.sources.tables import read_table
 from epochal.streaming import jobs
-from epochal.streaming.sinks import committed_epochs, read_latest, write_epoch_once
+from epochal.streaming.sinks import committed_epochs, read_log, write_epoch_once
 from epochal.sources.schemas import SALARIES
 from tests.helpers import canonical
 
@@ -105,13 +105,12 @@ def test_latest_salary_never_replaced_by_older(spark, scratch):
     assert sorted(tuple(r) for r in run().collect()) == got
 
 
-def test_latest_salary_compaction_keeps_the_table(spark, data_root, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+def test_latest_salary_over_many_batches(spark, data_root, scratch):
     salaries = read_table(spark, f"{data_root}/odd", "salaries")
     landing = f"{scratch}/landing"
     land_in_parts(salaries, landing, 5)
     got = jobs.latest_salary_per_employee(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", max_files=1)
-    assert committed_epochs(spark, f"{scratch}/table/base") == [1, 3]
+    assert committed_epochs(spark, f"{scratch}/table") == [0, 1, 2, 3, 4]
     usable = salaries.filter(F.col("to_date").isNull() | (F.col("from_date") <= F.col("to_date")))
     newest = usable.groupBy("emp_no").agg(F.max("from_date").alias("from_date"))
     assert canonical(got.select("emp_no", "from_date").collect()) == canonical(newest.collect())
@@ -142,8 +141,8 @@ def test_epoch_writes_are_idempotent(spark, scratch):
     assert write_epoch_once(df, f"{scratch}/t", 3)
     assert not write_epoch_once(df.union(df), f"{scratch}/t", 3)
     assert committed_epochs(spark, f"{scratch}/t") == [3]
-    assert read_latest(spark, f"{scratch}/t", SALARIES).count() == 1
-    assert read_latest(spark, f"{scratch}/t", SALARIES, before=3).count() == 0
+    assert read_log(spark, f"{scratch}/t", SALARIES).count() == 1
+    assert read_log(spark, f"{scratch}/none", SALARIES).count() == 0
 
 
 @pytest.mark.parametrize("name", ["salaries"])

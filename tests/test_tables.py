@@ -49,6 +49,18 @@ def test_phone_lookup_pushes_equality_into_the_scan(spark, data_root, scratch):
     assert canonical(found.collect()) == canonical(teachers.filter(F.col("phone_no") == phone).collect())
 
 
+def test_second_lookup_column_needs_no_second_copy(spark, scratch):
+    teachers = spark.range(40_000).selectExpr("id * 3 teacher_no", "concat('Made Up ', id) teacher_name", "cast(id * 7919 % 40000 as int) phone_no")
+    teachers.write.parquet(f"{scratch}/teachers.parquet")
+    path = layouts.write_teachers_by_phone(spark, scratch, f"{scratch}/by_phone")
+    find = lambda number: layouts.teacher_by_number(spark, scratch, number, path)
+    assert [r.teacher_name for r in find(30_000).collect()] == ["Made Up 10000"]
+    # Absent, though within the range of every row group: nothing is read.
+    assert [m["numOutputRows"] for m in scan_metrics(find(30_001))] == [0]
+    (scan,) = scan_metrics(find(30_000))
+    assert 0 < scan["numOutputRows"] < 4000
+
+
 def test_load_rerun_does_not_load_twice(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     out = f"{scratch}/school"
