@@ -28,7 +28,7 @@ from epochal.sources.schemas import (
     STUDENTS_SPEC,
     TableSpec,
 )
-from epochal.sources.storage import content_id, fresh_dir, write_parquet_once
+from epochal.sources.storage import content_id, fresh_dir, write_parquet_once, write_split_once
 from epochal.sources.tables import read_declared, read_table, table_path
 
 
@@ -42,16 +42,17 @@ def _quarantine(out_dir: str, name: str) -> str:
     return table_path(f"{out_dir}/quarantine", name)
 
 
-def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str, load: str | None = None) -> None:
+def _split_and_write(raw: DataFrame, failures: F.Column, out_dir: str, name: str, loads: list[str], load: F.Column | None = None) -> None:
     """Add the rows that break no rule to the table, the others with their rules to its quarantine.
 
-    Both are stored under the name of the load, by default one made from the rows. A load that is
-    already stored is skipped; any other is added. No row is shuffled.
+    Both are stored under the name of the load: ``loads[0]``, or for each row what ``load`` says. A load
+    that is already stored is skipped; any other is added. Rows are read and written once, without a
+    shuffle; files of the table keep the (empty) list of rules, which its declared schema leaves out.
     """
-    part = f"load={load or content_id(raw)}"
     tagged = raw.withColumn("rules", failures).drop("_unreadable")
-    write_parquet_once(tagged.filter(F.size("rules") > 0), f"{_quarantine(out_dir, name)}/{part}")
-    write_parquet_once(tagged.filter(F.size("rules") == 0).drop("rules"), f"{table_path(out_dir, name)}/{part}")
+    tagged = tagged.withColumn("_part", F.concat(F.lit(loads[0]) if load is None else load, F.when(F.size("rules") == 0, F.lit("-kept")).otherwise(F.lit("-broken"))))
+    targets = {f"{n}-kept": f"{table_path(out_dir, name)}/load={n}" for n in loads}
+    write_split_once(tagged, "_part", targets | {f"{n}-broken": f"{_quarantine(out_dir, name)}/load={n}" for n in loads})
 
 
 def read_quarantined(
@@ -95,7 +96,8 @@ def load_school_tables(
         if given:
             raw, unreadable = cast_columns(raw, spec.schema)
             failures = F.array_union(unreadable, F.filter(failures, lambda f: ~F.exists(unreadable, lambda u: u.column_name == f.column_name)))
-        _split_and_write(raw, failures, out, name)
+        # Nothing is stored in a new folder yet, so there the rows need no name of their own.
+        _split_and_write(raw, failures, out, name, [content_id(raw) if out_dir else "first"])
     return _report(spark, out, SCHOOL_TABLES, RULES)
 
 
@@ -121,16 +123,16 @@ SELECT table_name, ok AS rows_written, n - ok AS rows_quarantined FROM t
 def load_student_deliveries(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the school tables, add each later delivery of students, and count students per teacher.
 
-    Each delivery is a load of its own, in ascending order of its number, and is stored once however
-    often the job runs. The counts come from the stored tables: teacher_no, teacher_name, count.
+    Each delivery is a load of its own and is stored once however often the job runs; all new ones are
+    written in one pass. The counts come from the stored tables: teacher_no, teacher_name, count.
     """
     out = out_dir or fresh_dir(spark, "school")
     load_school_tables(spark, raw_dir, out)
     deliveries = read_table(spark, raw_dir, "student_deliveries")
-    failures = integrity.broken_rules(STUDENTS_SPEC)
-    for (number,) in deliveries.select("delivery_no").distinct().orderBy("delivery_no").toLocalIterator():
-        rows = deliveries.filter(F.col("delivery_no") == number).drop("delivery_no")
-        _split_and_write(rows, failures, out, "students", f"delivery-{number}")
+    numbers = [f"delivery-{r.delivery_no}" for r in deliveries.select("delivery_no").distinct().collect()]
+    if numbers:
+        load = F.concat(F.lit("delivery-"), F.col("delivery_no").cast("string"))
+        _split_and_write(deliveries, integrity.broken_rules(STUDENTS_SPEC), out, "students", numbers, load)
     return students_per_teacher(spark, out)
 
 
@@ -229,7 +231,7 @@ def ingest_hr_history(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     out = out_dir or fresh_dir(spark, "hr")
     for name in HR_TABLES:
         raw = read_declared(spark, table_path(raw_dir, name), SCHEMAS[name])
-        _split_and_write(raw, _period_failures(name), out, name)
+        _split_and_write(raw, _period_failures(name), out, name, [content_id(raw) if out_dir else "first"])
     return _report(spark, out, HR_TABLES, BROKEN)
 
 

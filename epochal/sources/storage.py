@@ -89,6 +89,34 @@ def write_parquet_once(
     return True
 
 
+def write_split_once(df: DataFrame, column: str, targets: dict[str, str]) -> None:
+    """Write the rows of each value of ``column`` as the table ``targets`` names, in one pass.
+
+    Tables already written are left out. All rows go to one hidden folder, partitioned by the column;
+    once Spark has committed it, each part is marked complete and renamed into place. A run stopped in
+    between leaves whole tables only, and a rerun writes the rest. Values without rows give empty tables.
+    """
+    spark = df.sparkSession
+    missing = {value: path for value, path in targets.items() if not is_committed(spark, path)}
+    if not missing:
+        return
+    attempt = f"{next(iter(missing.values())).rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
+    df.filter(F.col(column).isin(list(missing))).write.partitionBy(column).parquet(attempt)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for value, path in missing.items():
+        fs, part = _fs_path(spark, f"{attempt}/{column}={value}")
+        if not fs.exists(part):
+            write_parquet_once(df.drop(column).limit(0), path)
+            continue
+        fs.create(hadoop.Path(part, "_SUCCESS")).close()
+        target = hadoop.Path(path)
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(part, target):
+            raise RuntimeError(f"could not move the committed write {part} to {path}")
+    fs, made = _fs_path(spark, attempt)
+    fs.delete(made, True)
+
+
 def content_id(df: DataFrame) -> str:
     """A name for the rows of ``df``: equal for the same rows in any order, else different.
 
