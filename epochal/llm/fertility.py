@@ -67,7 +67,19 @@ class Vocabulary:
             names = [model.id_to_token(i) for i in range(model.get_vocab_size())]
             # Byte-level vocabularies write a byte that is no ASCII character as one other character.
             self.single_byte = np.array([len(name or "") == 1 and ord(name) > 0x7E for name in names])
-            self._encode = lambda words: [e.ids for e in model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+            begins = np.array([(name or "").startswith("\u0120") for name in names])  # how a blank is written
+            ids_of = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+            def encode(words: list[str]) -> list[list[int]]:
+                # Many words in one text are faster; it is cut again at the tokens that hold its blanks.
+                groups, out = [words[k : k + 64] for k in range(0, len(words), 64)], []
+                for group, ids in zip(groups, ids_of([" " + " ".join(g) for g in groups]), strict=True):
+                    at = np.flatnonzero(begins[ids]).tolist()
+                    whole = len(at) == len(group) and "".join(group).isprintable()
+                    out += [ids[a:b] for a, b in zip(at, [*at[1:], len(ids)], strict=True)] if whole else ids_of([" " + w for w in group])
+                return out
+
+            self._encode = encode
         else:
             from sentencepiece import SentencePieceProcessor
 
