@@ -27,7 +27,12 @@ _EXACT_CODE = np.arange(1, 257, dtype=np.uint64)
 _LOWER_CODE = _EXACT_CODE.copy()
 _LOWER_CODE[ord("A") : ord("Z") + 1] += 32
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Bytes hashed together: sums over so many stay in a processor's cache, however long the text is.
+PIECE_BYTES = 1 << 15
+
+_POWER, _INVERSE_POWER = (
+    np.cumprod(np.where(np.arange(PIECE_BYTES + 1), np.uint64(base), np.uint64(1)), dtype=np.uint64) for base in (_BASE, _INVERSE)
+)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -40,15 +45,6 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, _INVERSE)):
-            row = np.full(n, base, np.uint64)
-            row[0] = 1
-            _powers[k] = np.cumprod(row, dtype=np.uint64)
-    return _powers[0][:n], _powers[1][:n]
-
-
 @dataclass
 class Words:
     """The words of a chunk of texts, in order.
@@ -69,10 +65,21 @@ class Words:
 
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A 64-bit hash per word, equal for equal words (A-Z and a-z alike if ``lower``)."""
-        power, inverse = _powers_up_to(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWER_CODE if lower else _EXACT_CODE)[self.data] * power[:-1], out=total[1:])
-        return mix64((total[self.end] - total[self.start]) * inverse[self.start])
+        code = _LOWER_CODE if lower else _EXACT_CODE
+        out = np.zeros(len(self.start), np.uint64)
+        total = np.zeros(PIECE_BYTES + 1, np.uint64)
+        for begin in range(0, len(self.data), PIECE_BYTES):
+            data = self.data[begin : begin + PIECE_BYTES]
+            np.cumsum(code[data] * _POWER[: len(data)], out=total[1 : len(data) + 1])
+            first, last = np.searchsorted(self.end, begin, "right"), np.searchsorted(self.start, begin + len(data))
+            if first == last:
+                continue
+            start = np.maximum(self.start[first:last] - begin, 0)
+            value = (total[np.minimum(self.end[first:last] - begin, len(data))] - total[start]) * _INVERSE_POWER[start]
+            if self.start[first] < begin:  # the rest of a word that began in an earlier piece
+                value[:1] *= np.uint64(pow(_BASE, int(begin - self.start[first]), 1 << 64))
+            out[first:last] += value
+        return mix64(out)
 
 
 def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
