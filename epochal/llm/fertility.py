@@ -40,7 +40,7 @@ LEAST_SPREAD = 0.0125
 #: Groups of fewer documents have no bands: their middle half says too little.
 LEAST_GROUP = 20
 #: Distinct words whose tokens a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,6 +54,12 @@ _SCRIPT = np.searchsorted(list(SCRIPTS), _BYTES, "right")
 _SCRIPT[(_BYTES >= 0x80) & (_BYTES < 0xC0) | (_BYTES > 0x5A) & (_BYTES < 0x61) | (_BYTES > 0x7A) & (_BYTES < 0x80)] = 0
 
 
+def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several words one after another, and how many each has."""
+    size = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())), size
+
+
 class Vocabulary:
     """Token ids of single words, from a ``tokenizers`` or ``sentencepiece`` file."""
 
@@ -70,14 +76,18 @@ class Vocabulary:
             begins = np.array([(name or "").startswith("\u0120") for name in names])  # how a blank is written
             ids_of = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-            def encode(words: list[str]) -> list[list[int]]:
+            def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
                 # Many words in one text are faster; it is cut again at the tokens that hold its blanks.
-                groups, out = [words[k : k + 64] for k in range(0, len(words), 64)], []
+                groups, flat, sizes = [words[k : k + 64] for k in range(0, len(words), 64)], [], []
                 for group, ids in zip(groups, ids_of([" " + " ".join(g) for g in groups]), strict=True):
-                    at = np.flatnonzero(begins[ids]).tolist()
-                    whole = len(at) == len(group) and "".join(group).isprintable()
-                    out += [ids[a:b] for a, b in zip(at, [*at[1:], len(ids)], strict=True)] if whole else ids_of([" " + w for w in group])
-                return out
+                    at = np.flatnonzero(begins[ids])
+                    if len(at) == len(group) and "".join(group).isprintable():
+                        flat.append(np.array(ids, np.int32))
+                        sizes.append(np.diff(at, append=len(ids)))
+                    else:
+                        for part, into in zip(_joined(ids_of([" " + w for w in group])), (flat, sizes), strict=True):
+                            into.append(part)
+                return np.concatenate(flat), np.concatenate(sizes)
 
             self._encode = encode
         else:
@@ -85,19 +95,33 @@ class Vocabulary:
 
             model = SentencePieceProcessor(model_file=path)
             self.single_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-            self._encode = lambda words: model.encode(words, num_threads=1)
-        self._known: dict[int, list[int]] = {}
-
-    def encode(self, hashes: list[int], word: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct words one after another, and how many each has."""
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        new = [k for k, h in enumerate(hashes) if h not in self._known]
-        if new:
-            self._known.update(zip([hashes[k] for k in new], self._encode([word[k].decode("utf-8", "replace") for k in new]), strict=True))
-        found = [self._known[h] for h in hashes]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
+            self._encode = lambda words: _joined(model.encode(words, num_threads=1))
+        self._forget()
+
+    def _forget(self) -> None:
+        # The words met so far by rising hash, up to an end mark, and where the ids of each lie.
+        self._hash = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._begin, self._size, self._ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, hashes: np.ndarray, data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids, and where those of each distinct word begin and how many they are.
+
+        ``hashes`` rise; ``start`` and ``end`` say where ``data`` holds the words.
+        """
+        if len(self._hash) > REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(self._hash[np.searchsorted(self._hash, hashes)] != hashes)
+        if len(new):
+            spelled = b"\n".join([data[s:e] for s, e in zip(start[new].tolist(), end[new].tolist(), strict=True)])
+            ids, size = self._encode(spelled.decode("utf-8", "replace").split("\n"))
+            known = np.concatenate((hashes[new], self._hash))
+            order = np.argsort(known, kind="stable")  # merges two sorted runs
+            self._hash = known[order]
+            self._begin = np.concatenate((len(self._ids) + np.cumsum(size) - size, self._begin))[order]
+            self._size = np.concatenate((size, self._size))[order]
+            self._ids = np.concatenate((self._ids, ids))
+        at = np.searchsorted(self._hash, hashes)
+        return self._ids, self._begin[at], self._size[at]
 
 
 @cache
@@ -140,23 +164,25 @@ def repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.bincount(words.row[np.cumsum(edge[:-1]) > 0], minlength=words.n_rows)
 
 
-def fertility(words: Words, hashes: np.ndarray, characters: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Characters per token, share of single bytes and entropy in bits, for each text; 0 without words."""
+def fertility(words: Words, hashes: np.ndarray, characters: np.ndarray, vocabularies: list[Vocabulary]) -> list[np.ndarray]:
+    """Characters per token, share of single bytes and entropy in bits, for each text and vocabulary; 0 without words."""
     distinct, first, of = np.unique(hashes, return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    spelled = [data[s:e] for s, e in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-    flat, sizes = vocabulary.encode(distinct.tolist(), spelled)
-    begin, n = (np.cumsum(sizes) - sizes)[of], sizes[of]
-    ids = flat[np.arange(int(n.sum())) + np.repeat(begin - (np.cumsum(n) - n), n)]
-    row = np.repeat(words.row, n)
-    tokens = np.maximum(np.bincount(row, minlength=words.n_rows), 1)
-    kind, times = np.unique(row.astype(np.int64) << 32 | ids, return_counts=True)
-    share = times / tokens[kind >> 32]
-    return [
-        characters / tokens,
-        np.bincount(row, vocabulary.single_byte[ids], words.n_rows) / tokens,
-        np.bincount(kind >> 32, -share * np.log2(share), words.n_rows),
-    ]
+    data, start, end = words.data.tobytes(), words.start[first], words.end[first]
+    out = []
+    for vocabulary in vocabularies:
+        flat, begin, size = vocabulary.encode(distinct, data, start, end)
+        begin, n = begin[of], size[of]
+        ids = flat[np.arange(int(n.sum())) + np.repeat(begin - (np.cumsum(n) - n), n)]
+        row = np.repeat(words.row, n)
+        tokens = np.maximum(np.bincount(row, minlength=words.n_rows), 1)
+        kind, times = np.unique(row.astype(np.int64) << 32 | ids, return_counts=True)
+        share = times / tokens[kind >> 32]
+        out += [
+            characters / tokens,
+            np.bincount(row, vocabulary.single_byte[ids], words.n_rows) / tokens,
+            np.bincount(kind >> 32, -share * np.log2(share), words.n_rows),
+        ]
+    return out
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -169,7 +195,7 @@ def _measure(paths: list[str]):
                 hashes = words.hashes(lower=False)
                 characters = _by_text(words, _CHARACTER[words.data])
                 counts = [np.diff(words.bounds), characters, _by_text(words, _SYMBOL[words.data]), repeated_lines(words), repeated_words(words, hashes)]
-                measures = np.column_stack([m for p in paths for m in fertility(words, hashes, characters, _vocabulary(p))])
+                measures = np.column_stack(fertility(words, hashes, characters, [_vocabulary(p) for p in paths]))
                 row = np.repeat(np.arange(words.n_rows), np.diff(words.text_start))
                 script = np.bincount(row * len(_SCRIPT_NAMES) + _SCRIPT[words.data], minlength=words.n_rows * len(_SCRIPT_NAMES)).reshape(words.n_rows, -1)
                 most = np.where(script[:, 1:].any(1), script[:, 1:].argmax(1) + 1, 0)

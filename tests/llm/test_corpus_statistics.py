@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from epochal.llm import fertility, phrases, queries, whitening
+from epochal.llm.words import text_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -154,3 +157,27 @@ def test_phrases_of_whole_documents(spark, data_root):
 
 def test_no_phrases(no_docs):
     assert phrases.find_phrases(no_docs.withColumn("lang", F.lit("en"))).collect() == []
+
+
+def test_remembered_tokens_are_those_of_single_words(monkeypatch):
+    # Made-up words: control characters, other scripts and symbols, some of them met again.
+    words = [*(f"w{i}x" for i in range(150)), "a\x00b", "é", "日本", "x\x1cy", "<s>", "▁", "Ġ", "\U00013000"]
+    monkeypatch.setattr(fertility, "REMEMBERED", 200)
+    for name in fertility.VOCABULARIES:
+        vocabulary = fertility.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        single = [vocabulary._encode([w])[0].tolist() for w in words]
+        for part in (slice(0, 100), slice(50, None), slice(None), slice(None)):
+            chunk = next(text_chunks(pa.array([" ".join(words[part])])))
+            hashes = chunk.hashes(lower=False)
+            order = np.argsort(hashes)
+            ids, begin, size = vocabulary.encode(hashes[order], chunk.data.tobytes(), chunk.start[order], chunk.end[order])
+            found = [ids[b : b + n].tolist() for b, n in zip(begin, size, strict=True)]
+            assert found == [single[part][i] for i in order]
+
+
+def test_words_in_long_texts_hash_alike():
+    # Made-up text: words that lie across one or several pieces.
+    text = " ".join(["ab", "c" * 100_000, "Ab", "d" * 32_000, "é" * 1000] * 3)
+    found = next(text_chunks(pa.array([text]))).hashes()
+    alone = next(text_chunks(pa.array(text.split()))).hashes()
+    assert found.tolist() == alone.tolist() and len(set(found.tolist())) == 4
