@@ -141,11 +141,11 @@ def repeated_lines(words: Words) -> np.ndarray:
     inner = np.flatnonzero(words.data == 10)
     start = np.union1d(inner + 1, words.text_start[:-1])
     start = start[start < len(words.data)]
-    end = np.searchsorted(np.union1d(inner, words.text_start[1:]), start)
-    end = np.union1d(inner, words.text_start[1:])[end]
-    filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
-    start, end = start[filled], end[filled]
     row = np.searchsorted(words.text_start, start, "right") - 1
+    inner = np.append(inner, len(words.data))
+    end = np.minimum(inner[np.searchsorted(inner, start)], words.text_start[row + 1])
+    filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
+    start, end, row = start[filled], end[filled], row[filled]
     value = replace(words, start=start, end=end).hashes(lower=False)
     _, first = np.unique(mix64(value + mix64(row.astype(np.uint64) + np.uint64(1))), return_index=True)
     return np.bincount(row, minlength=words.n_rows) - np.bincount(row[first], minlength=words.n_rows)

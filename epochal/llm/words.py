@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ _EXACT_CODE = np.arange(1, 257, dtype=np.uint64)
 _LOWER_CODE = _EXACT_CODE.copy()
 _LOWER_CODE[ord("A") : ord("Z") + 1] += 32
 
+#: Sums of powers can agree for long words of two letters in turn; longer words get a digest.
+LONG_WORD = 256
+
 #: Bytes hashed together: sums over so many stay in a processor's cache, however long the text is.
 PIECE_BYTES = 1 << 15
 
@@ -79,6 +83,11 @@ class Words:
             if self.start[first] < begin:  # the rest of a word that began in an earlier piece
                 value[:1] *= np.uint64(pow(_BASE, int(begin - self.start[first]), 1 << 64))
             out[first:last] += value
+        for i in np.flatnonzero(self.end - self.start > LONG_WORD):
+            digest = blake2b(digest_size=8)
+            for begin in range(self.start[i], self.end[i], PIECE_BYTES):
+                digest.update((code[self.data[begin : min(begin + PIECE_BYTES, self.end[i])]] - np.uint64(1)).astype(np.uint8))
+            out[i] = int.from_bytes(digest.digest(), "little")
         return mix64(out)
 
 

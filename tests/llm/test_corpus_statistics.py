@@ -43,6 +43,17 @@ def test_counts_of_texts(spark, odd_docs, odd_rows):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_counts_of_neighbouring_and_alternating_texts():
+    """Texts handled together: repeats of first lines, and long words of two letters in turn."""
+    # Made-up words for which sums of powers agree: each bit says whether a number has an odd count of ones.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    texts = ["z", "a b\nc\na b", "", "a\n\na\n", None, f"{one}\n{other}", " ".join([one, *"cdef", other, *"cdef"]), f"{one} {other}\n{one} {other}"]
+    (words,) = text_chunks(pa.array(texts))
+    found = zip(fertility.repeated_lines(words), fertility.repeated_words(words, words.hashes(lower=False)), strict=True)
+    assert [(int(lines), int(repeated)) for lines, repeated in found] == [plain_counts(t or "")[3:] for t in texts]
+
+
 def test_fertility_rejects_junk_and_keeps_prose(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
