@@ -8,6 +8,8 @@
 3. Each place of a seed is matched with the seed's first place in the corpus: a passage that a
    thousand documents share gives a thousand matches, not a million. Most matches are chance, so every
    seed carries a sketch of the word pairs before and after it; one side at least must look alike.
+   The first place may lie in a fragment that is no passage itself. So a place is also matched with
+   the first one that has the same sketch on a side, and with neighbours in the order of the sketches.
 4. For two documents, matches that come in the same order in both are chained. A Fenwick tree over
    places in the second document gives each match its best predecessor in logarithmic time.
    Chains are split at wide gaps; one match is enough for a chain.
@@ -302,24 +304,59 @@ def _seeds(least_words: int, bucket_bits: int):
     return run
 
 
+def _heads(new: np.ndarray) -> np.ndarray:
+    """For each position the last one so far where ``new`` is true."""
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
+def _alike(sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches at ``a`` and ``b`` share enough bits."""
+    one, two = sketch[a], sketch[b]
+    # Where a text repeats itself a sketch has few bits; half of them are enough then.
+    few = np.minimum(np.bitwise_count(one), np.bitwise_count(two)).astype(np.int64)
+    return np.bitwise_count(one & two) >= np.minimum(SKETCH_BITS, (few + 1) // 2)
+
+
+def partners(seed: np.ndarray, row: np.ndarray, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places (later document, earlier document) with the same seed in like surroundings.
+
+    Places come ordered by seed and document; ``around`` holds the sketches of both sides. The number of
+    pairs grows with the places, however many share a seed.
+    """
+    new = np.concatenate(([True], seed[1:] != seed[:-1]))
+    first = _heads(new)
+    later = np.flatnonzero(row != row[first])
+    later = later[_alike(around[0], later, first[later]) | _alike(around[1], later, first[later])]
+    pairs = [(later, first[later])]
+    # Other partners than the first exist where three documents or more have a seed.
+    documents = np.cumsum(new | np.concatenate(([True], row[1:] != row[:-1])))
+    last = np.append(np.flatnonzero(new)[1:], len(seed)) - 1
+    many = np.flatnonzero((documents[last] - documents[first[last]] > 1)[np.cumsum(new) - 1])
+    for sketch in around if len(many) else []:
+        for turn in (0, 32):  # the bits in two orders
+            key = sketch[many] << np.uint64(turn) | sketch[many] >> np.uint64(64 - turn)
+            at = many[np.lexsort((many, key, seed[many]))]
+            other = np.concatenate(([True], (seed[at[1:]] != seed[at[:-1]]) | (sketch[at[1:]] != sketch[at[:-1]])))
+            head, heads = _heads(other), np.flatnonzero(other)
+            a, b = np.concatenate((at, at[heads[1:]])), np.concatenate((at[head], at[heads[:-1]]))
+            a, b = np.maximum(a, b), np.minimum(a, b)
+            apart = (seed[a] == seed[b]) & (row[a] != row[b]) & (b != first[a])
+            a, b = a[apart], b[apart]
+            both = _alike(around[0], a, b) & _alike(around[1], a, b)
+            pairs.append((a[both], b[both]))
+    a, b = (np.concatenate(c) for c in zip(*pairs, strict=True))
+    return np.divmod(np.unique(a * len(seed) + b), max(len(seed), 1))
+
+
 def _matches(bucket_bits: int):
-    """Each place of a seed with the seed's first place in the corpus, by the later document."""
+    """Places of a seed in two documents, by the later one."""
 
     def run(table: pa.Table) -> pa.Table:
         seed, row, place, *around = _unpacked(table, 5)
         order = np.lexsort((place, row, seed))
         seed, row, place = seed[order], row[order], place[order]
-        new = np.concatenate(([True], seed[1:] != seed[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))
-        later = np.flatnonzero(row != row[first])
-        alike = np.zeros(len(later), bool)
-        for sketch in around:
-            one, two = (sketch[order[at]].view(np.uint64) for at in (later, first[later]))
-            # Where a text repeats itself a sketch has few bits; half of them are enough then.
-            few = np.minimum(np.bitwise_count(one), np.bitwise_count(two)).astype(np.int64)
-            alike |= np.bitwise_count(one & two) >= np.minimum(SKETCH_BITS, (few + 1) // 2)
-        later = later[alike]
-        first, row_later = first[later], row[later]
+        later, first = partners(seed, row, [sketch[order].view(np.uint64) for sketch in around])
+        row_later = row[later]
         bucket = mix64(row_later.view(np.uint64) + np.uint64(1)) >> np.uint64(64 - bucket_bits)
         return pa.Table.from_batches([_packed(bucket, row_later, row[first], place[later], place[first])])
 

@@ -160,6 +160,19 @@ def test_passages_are_found_behind_earlier_fragments(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found_passages(spark, texts)} == pairs
 
 
+def test_passages_are_found_behind_fragments_that_hold_every_seed(spark):
+    """Earlier documents hold each 34 words of a passage, so no seed has its first place in it."""
+    rng = random.Random(8)
+    fill = lambda n: [f"w{rng.randrange(10**7)}" for _ in range(n)]
+    texts, pairs = [], set()
+    for _ in range(30):
+        whole = fill(100)
+        texts += [fill(30) + whole[max(k, 0) : k + 34] + fill(30) for k in range(-24, 100, 6)]
+        texts += [fill(30) + whole + fill(30), fill(40) + whole + fill(5)]
+        pairs.add((len(texts) - 1, len(texts) - 2))
+    assert {(r.doc_id, r.first_doc_id) for r in found_passages(spark, texts)} == pairs
+
+
 def test_recall_of_changed_passages(spark):
     """Passages with evenly spread changes: every 5th, 7th, 10th and 20th word."""
     rng = random.Random(7)
