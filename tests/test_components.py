@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from epochal.operators import components
+from epochal.sources import storage
 
 
 def union_find(links):
@@ -51,3 +52,30 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
 
 def test_no_links(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_records_without_a_group_stay_spread(spark):
+    """Each task of the result holds its share of the records, also of those that share nothing."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        records = spark.range(4000).selectExpr("id item", "id label")
+        links = spark.range(4000).selectExpr("id item", "greatest(id, 10) value")
+        found = components.record_components(links, records)
+        sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+        assert sum(sizes) == 4000 and max(sizes) < 1000
+        assert {r.item: r.label for r in found.collect()} == {i: 0 if i <= 10 else i for i in range(4000)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 10)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with storage.sized_tasks(spark.range(5), spark.range(10_000)):
+        assert spark.conf.get(key) == "1000"
+    assert spark.conf.get(key) == before
