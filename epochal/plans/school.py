@@ -17,6 +17,7 @@ from epochal.operators.changes import assign_surrogate_keys
 from epochal.operators.components import record_components
 from epochal.operators.layout import BIRTH_YEAR_RANGES
 from epochal.sources.schemas import COURSES_SPEC, STUDENTS_SPEC, TEACHERS_SPEC
+from epochal.sources.storage import checkpointed, sized_tasks
 from epochal.sources.tables import read_table
 
 
@@ -274,7 +275,9 @@ def teacher_groups(teachers: DataFrame) -> DataFrame:
 def student_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student numbers grouped transitively by shared number or normalised e-mail;
     group_no is the smallest student number of the group."""
-    return student_groups(read_table(spark, tables_dir, "students"))
+    students = read_table(spark, tables_dir, "students")
+    with sized_tasks(students):
+        return checkpointed(student_groups(students.repartition("student_no")))
 
 
 def student_groups(students: DataFrame) -> DataFrame:
