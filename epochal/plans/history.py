@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epochal.functions.exact import exact_ratio
 from epochal.functions.text import dept_key
+from epochal.sources.storage import checkpointed, sized_tasks
 from epochal.sources.tables import read_table
 
 
@@ -214,9 +215,15 @@ def employee_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     so each history is worked out in arrays on one row. Returns emp_no, valid_from, valid_to, dept_no,
     salary.
     """
+    log, dept_emp = (read_table(spark, tables_dir, t) for t in ("salary_log", "dept_emp"))
+    with sized_tasks(log, dept_emp):
+        return checkpointed(_timeline(log.repartition("emp_no"), dept_emp.repartition("emp_no")))
+
+
+def _timeline(log: DataFrame, dept_emp: DataFrame) -> DataFrame:
     holds = F.col("from_date") <= F.col("to_date")
-    pay = _last_statements(read_table(spark, tables_dir, "salary_log")).filter(holds & F.col("salary").isNotNull())
-    spells = read_table(spark, tables_dir, "dept_emp").filter(holds).select("emp_no", "from_date", "to_date", dept_key("dept_no").alias("dept_no")).distinct()
+    pay = _last_statements(log).filter(holds & F.col("salary").isNotNull())
+    spells = dept_emp.filter(holds).select("emp_no", "from_date", "to_date", dept_key("dept_no").alias("dept_no")).distinct()
     period = lambda dept, salary: F.struct("from_date", "to_date", dept.alias("dept_no"), salary.alias("salary"))
     both = pay.select("emp_no", period(F.lit(None).cast("string"), F.col("salary")).alias("p")).union(
         spells.select("emp_no", period(F.col("dept_no"), F.lit(None).cast("int")).alias("p"))
