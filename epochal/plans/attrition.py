@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochal.operators.attrition import FEATURES, fit_attrition, snapshots
-from epochal.sources.storage import fresh_dir, write_parquet_once
+from epochal.sources.storage import fresh_dir, sized_tasks, write_parquet_once
 from epochal.sources.tables import read_table
 
 #: Past dates that the model learns from, each a year before the next.
@@ -28,7 +28,8 @@ def attrition_risk_scores(spark: SparkSession, tables_dir: str, as_of: dt.date |
     day = as_of or dept_emp.filter("from_date <= to_date").agg(F.max("from_date")).first()[0] or dt.date(2000, 1, 1)
     days = [day - dt.timedelta(days=365 * k + k // 4) for k in range(YEARS + 1)]
     path = f"{fresh_dir(spark, 'attrition')}/people"
-    write_parquet_once(snapshots(employees, dept_emp, salaries, days), path)
+    with sized_tasks(employees, dept_emp, salaries):
+        write_parquet_once(snapshots(employees, *(t.repartition("emp_no") for t in (dept_emp, salaries)), days), path)
     people = spark.read.parquet(path)
     past, now = people.filter(F.col("day") < day), people.filter(F.col("day") == day)
     n, left = past.agg(F.count(F.lit(1)), F.count_if("left")).first()
