@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epochal.llm.memory import releasing
 from epochal.llm.scratch import Scratch, numbered
 from epochal.llm.words import mix64, shingles, text_chunks
 from epochal.operators.components import connected_components
@@ -217,7 +218,7 @@ def group_numbered(rows: DataFrame, scratch: Scratch, shingle_words: int, percen
     """``group_near_duplicates`` for a table with ``row`` and ``doc`` (see ``numbered``)."""
     texts = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
     described = scratch.save(
-        texts.mapInArrow(_describe(shingle_words), "row long, doc_id long, n_shingles long, d1 long, d2 long, signature binary"), "described"
+        texts.mapInArrow(releasing(_describe(shingle_words)), "row long, doc_id long, n_shingles long, d1 long, d2 long, signature binary"), "described"
     )
     same = ["d1", "d2", "n_shingles"]
     copies = (
@@ -231,7 +232,7 @@ def group_numbered(rows: DataFrame, scratch: Scratch, shingle_words: int, percen
     sizes = near.join(alone, "row").groupBy("near").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = texts.join(near.join(sizes, "near"), "row").select("row", "near", "blocks", "text")
     members = scratch.save(
-        members.mapInArrow(_members(shingle_words), "row long, near long, blocks long, size long, shingles binary, signature binary"), "members"
+        members.mapInArrow(releasing(_members(shingle_words)), "row long, near long, blocks long, size long, shingles binary, signature binary"), "members"
     )
     parts = connected_components(_confirmed_links(members, percent, miss)).toDF("first", "part")
     placed = scratch.save(firsts.join(parts, "first", "left").withColumn("part", F.coalesce("part", "first")), "placed")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from epochal.llm.memory import releasing
 from epochal.llm.tokens import text_encoder
 
 WINDOW = 4096
@@ -203,4 +204,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
             yield from load()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, schema)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(releasing(pack), schema)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epochal.llm.memory import releasing
 from epochal.llm.words import Words, mix64, text_chunks
 
 TABLE_BITS = 18
@@ -123,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     rows = texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text").select("text", "label")
-    found = rows.mapInArrow(_train, "weights binary").first()
+    found = rows.mapInArrow(releasing(_train), "weights binary").first()
     return np.frombuffer(found[0], np.float32) if found else np.zeros((1 << TABLE_BITS) + 1, np.float32)
 
 
@@ -146,7 +147,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 [batch.column("doc_id"), pa.array(_scores(batch.column("text"), weights))], ["doc_id", "score"]
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(score), "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
@@ -156,4 +157,4 @@ def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFra
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch.column("text"), weights) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(releasing(keep), docs.schema)
