@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epochal.llm.memory import releasing
 from epochal.llm.scratch import Scratch
 from epochal.llm.words import Words, mix64, text_chunks
 
@@ -33,10 +34,15 @@ BITS_PER_MARK = 10
 PROBES = 4
 #: Texts are scored in groups of so many chunks, for each of which all ranges are read.
 GROUP_CHUNKS = 32
+#: So many n-grams are looked up together: what that takes stays small, however many a group has.
+KEYS_AT_ONCE = 1 << 17
 FREQUENT = 1 << 20
 #: The weight, in observations, of a word's own frequency beside its pair's.
 TRUST = 2000.0
 
+#: The count that each number of marks stands for.
+ESTIMATES = np.array([0.0, 1.0, *(1.4 * 2.0 ** np.arange(1, 64))])
+
 #: Stands for the end of a text; no word has this hash (but for chance).
 END = np.uint64(0x0123456789ABCDEF)
 
@@ -75,16 +81,17 @@ class Filter:
             for place in self._places(keys[marks >= mark], mark):
                 np.bitwise_or.at(self.data, place >> np.uint64(3), np.left_shift(1, place & np.uint64(7)).astype(np.uint8))
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """The estimated count of every key; 0 where it is not in the filter."""
-        found, live, mark = np.zeros(len(keys)), np.arange(len(keys)), 0
-        while len(live):
-            mark += 1
+    def marks(self, keys: np.ndarray) -> np.ndarray:
+        """How many marks every key has; 0 where it is not in the filter."""
+        found, live = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for mark in range(1, len(ESTIMATES)):
             held = np.ones(len(live), bool)
             for place in self._places(keys[live], mark):
                 held &= (self.data[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             live = live[held]
-            found[live] = 1 if mark == 1 else 1.4 * 2.0 ** (mark - 1)
+            if not len(live):
+                break
+            found[live] = mark
         return found
 
 
@@ -195,17 +202,18 @@ def _words_with(frequent: bool, least: int, packed: bool):
     return run
 
 
-def _estimates(ranges: list, width: int, segment_bits: int, keys: np.ndarray) -> np.ndarray:
-    """The estimated counts of ``keys``; each broadcast range covers ``width`` buckets."""
-    out = np.zeros(len(keys))
-    part = (keys >> np.uint64(32)).astype(np.int64) // width
-    order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(len(ranges) + 1))
+def _marks(ranges: list, width: int, segment_bits: int, asked: list[np.ndarray]) -> list[np.ndarray]:
+    """The marks of the keys in each array of ``asked``; each broadcast range covers ``width`` buckets."""
+    out = [np.zeros(len(keys), np.uint8) for keys in asked]
     for k, shared in enumerate(ranges):
-        own = order[bounds[k] : bounds[k + 1]]
-        if len(own):
-            out[own] = Filter(segment_bits, 0, shared.value).count(keys[own] - np.uint64(k * width << 32))
+        part = Filter(segment_bits, 0, shared.value)
+        for keys, marks in zip(asked, out, strict=True):
+            for begin in range(0, len(keys), KEYS_AT_ONCE):
+                inside = keys[begin : begin + KEYS_AT_ONCE] - np.uint64(k * width << 32)  # wraps around below the range
+                own = np.flatnonzero(inside < np.uint64(width << 32))
+                marks[begin + own] = part.marks(inside[own])
         if len(ranges) > 1:
+            del part
             shared.__dict__.pop("_value", None)  # the next use reads it from disk again
     return out
 
@@ -213,31 +221,35 @@ def _estimates(ranges: list, width: int, segment_bits: int, keys: np.ndarray) ->
 def _score(ranges: list, width: int, frequent, n_tokens: int, n_words: int, bucket_bits: int, segment_bits: int):
     """Model score of every text, and what the frequent words give to its base score."""
 
-    def scored(found, bounds, distinct, at, own, both, known, known_counts) -> tuple[np.ndarray, ...]:
+    def described(words: Words) -> tuple[np.ndarray, ...]:
+        """A chunk's text bounds, distinct tokens, each token's place in them, and what to ask the filter for."""
+        found, bounds = tokens(words)
+        distinct, at = np.unique(found, return_inverse=True)
+        return bounds, distinct, at.astype(np.min_scalar_type(len(distinct))), filter_keys(np.concatenate((distinct, pairs(found))), bucket_bits)
+
+    def scored(bounds, distinct, at, marks, known, known_counts) -> tuple[np.ndarray, ...]:
         place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
         exact = np.where(known[place] == distinct, known_counts[place], 0) if len(known) else np.zeros(len(distinct), np.int64)
+        own, both = ESTIMATES[marks[: len(distinct)]], ESTIMATES[marks[len(distinct) :]]
         alone = (own + 1) / (n_tokens + n_words + 1)
         chance, before = alone[at], own[at[:-1]]
         both = np.minimum(both, before)
-        follows = np.ones(len(found), bool)
+        follows = np.ones(len(at), bool)
         follows[bounds[:-1]] = False
         mixed = (both + TRUST * chance[1:]) / (before + TRUST)
         chance[1:] = np.where(follows[1:], mixed, chance[1:])
         exact = exact[at]
         sums = [np.add.reduceat(v, bounds[:-1]) for v in (np.log10(chance), np.log10(exact + 1.0), (exact > 0).astype(np.int64))]
         rare = np.flatnonzero(exact == 0)
-        return (np.diff(bounds), *sums, found[rare].view(np.int64), np.diff(np.searchsorted(rare, bounds)))
+        return (np.diff(bounds), *sums, distinct[at[rare]].view(np.int64), np.diff(np.searchsorted(rare, bounds)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = frequent.value
         for batch in batches:
             parts, chunks = [], text_chunks(batch.column("text"))
-            while group := [tokens(words) for words in islice(chunks, GROUP_CHUNKS)]:
-                distinct_words = [np.unique(found, return_inverse=True) for found, _ in group]
-                asked = [hashes for (found, _), (distinct, _) in zip(group, distinct_words, strict=True) for hashes in (distinct, pairs(found))]
-                counts = _estimates(ranges, width, segment_bits, filter_keys(np.concatenate(asked), bucket_bits))
-                counts = iter(np.split(counts, np.cumsum([len(hashes) for hashes in asked])[:-1]))
-                parts += [scored(*texts, *words, next(counts), next(counts), known, known_counts) for texts, words in zip(group, distinct_words, strict=True)]
+            while group := [described(words) for words in islice(chunks, GROUP_CHUNKS)]:
+                marks = _marks(ranges, width, segment_bits, [keys for *_, keys in group])
+                parts += [scored(*texts, own, known, known_counts) for (*texts, _), own in zip(group, marks, strict=True)]
             if parts:
                 n, score, logs, n_known, rare, n_rare = (np.concatenate(c) for c in zip(*parts, strict=True))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)), pa.array(rare))
@@ -262,7 +274,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "language-model")
     bucket_bits = int(np.clip(ceil(log2(max(docs.count(), 1) / 64 + 1)), 4, 24))
-    distinct = docs.filter(is_training).select("text").mapInArrow(_distinct(bucket_bits), "bucket long, words binary, counts binary, pairs binary")
+    distinct = docs.filter(is_training).select("text").mapInArrow(releasing(_distinct(bucket_bits)), "bucket long, words binary, counts binary, pairs binary")
     counted = scratch.save(distinct.groupBy("bucket").applyInArrow(_total, _COUNTED), "counts")
     facts = counted.agg(
         F.sum("n_tokens"), F.sum("n_words"), *[F.sum(F.col("levels")[k]) for k in range(64)], *[F.sum(F.col("sizes")[k]) for k in range(256)]
@@ -276,7 +288,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     more = np.cumsum(sizes[::-1])[::-1]
     frequent = ceil(2 ** (next((k for k in range(256) if more[k] <= FREQUENT), 255) / 4))
 
-    segments = counted.mapInArrow(_segments(segment_bits), "bucket long, segment binary")
+    segments = counted.mapInArrow(releasing(_segments(segment_bits)), "bucket long, segment binary")
     segments = scratch.save(segments.orderBy("bucket"), "segments")  # in order, so that a range is in few files
     ranges = []
     for low in range(0, 1 << bucket_bits, width):
@@ -285,18 +297,18 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         for bucket, segment in zip(part.column(0).to_pylist(), part.column(1), strict=True):
             data[bucket - low] = np.frombuffer(segment.as_py(), np.uint8)
         ranges.append(spark.sparkContext.broadcast(data.ravel()))
-    known = counted.select("words", "counts").mapInArrow(_words_with(True, frequent, True), "word binary, count binary").toArrow()
+    known = counted.select("words", "counts").mapInArrow(releasing(_words_with(True, frequent, True)), "word binary, count binary").toArrow()
     word, count = _joined(known.column(0), "<u8"), _joined(known.column(1), "<i8")
     order = np.argsort(word)
     shared = spark.sparkContext.broadcast((word[order], count[order]))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     scored = rows.mapInArrow(
-        _score(ranges, width, shared, n_tokens, n_words, bucket_bits, segment_bits),
+        releasing(_score(ranges, width, shared, n_tokens, n_words, bucket_bits, segment_bits)),
         "row long, doc_id long, n_tokens long, n_known long, logs double, score double, rare array<long>",
     )
     scored = scratch.save(scored, "scored")
-    others = counted.select("words", "counts").mapInArrow(_words_with(False, frequent, False), "word long, count long")
+    others = counted.select("words", "counts").mapInArrow(releasing(_words_with(False, frequent, False)), "word long, count long")
     found = scored.select("row", F.explode("rare").alias("word")).join(others, "word")
     found = found.groupBy("row").agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_logs"))
     none = F.lit(0).cast("long")
